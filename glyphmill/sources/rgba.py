@@ -58,25 +58,23 @@ def byte_at(buffer: str, offset: str) -> Column:
 
 
 def alpha_pixels(images: DataFrame) -> DataFrame:
-    """One row per pixel with the alpha byte of its RGBA quadruple."""
-    hexed = images.select(
-        "image_id",
-        "width",
-        "height",
-        F.hex("rgba").alias("hx"),
-    )
-    exploded = hexed.select(
+    """One row per pixel with the alpha byte of its RGBA quadruple.
+
+    Bytes are read with binary ``substring``, whose offsets are byte offsets, so
+    each pixel costs the same whatever the size of the buffer.
+    """
+    exploded = images.select(
         "image_id",
         "width",
         "height",
-        "hx",
+        "rgba",
         F.explode(F.expr("sequence(0, width * height - 1)")).alias("p"),
     )
     return exploded.select(
         "image_id",
         "width",
         "height",
-        (F.col("p") % F.col("width")).cast("int").alias("x"),
-        (F.col("p") / F.col("width")).cast("int").alias("y"),
-        F.expr("CAST(conv(substring(hx, 8 * p + 7, 2), 16, 10) AS SMALLINT)").alias("alpha"),
+        F.expr("CAST(p % width AS INT)").alias("x"),
+        F.expr("CAST(p DIV width AS INT)").alias("y"),
+        byte_at("rgba", "4 * p + 3").alias("alpha"),
     )
