@@ -22,32 +22,41 @@ SESSION_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "glyphmill") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "glyphmill", checkpoint: str | None = None
+) -> SparkSession:
     """A local session for tests and small runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "16g")
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def _local_path(path: str) -> str:
+    return path[len("file:") :] if path.startswith("file:") else path
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     On a cluster this must be set to shared storage. Only when it is unset, as in
     a local test session, a fresh local folder is created and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    folder = tempfile.mkdtemp(prefix="glyphmill-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return _local_path(current)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="glyphmill-ckpt-")
+    sc.setCheckpointDir(configured)
+    return _local_path(sc.getCheckpointDir() or configured)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
