@@ -76,11 +76,18 @@ def fixpoint(seed: str, free: str, bound: str, width: str = "width") -> str:
     ``bound`` must be at least the number of productive steps; the number of free
     pixels always is, since each productive step adds a pixel. Once a step
     changes nothing the remaining iterations return the state untouched.
+
+    The steps run in blocks of 1, 2, 3, ... steps with one convergence test per
+    block: ``m`` blocks cover ``m * (m + 1) / 2`` steps, so an image costs about
+    ``sqrt(2 * bound)`` array comparisons instead of ``bound``, and a block that
+    overshoots the fixpoint wastes at most its own length in steps.
     """
-    step = grow_step("acc.cur", free, width)
+    step = grow_step("s", free, width)
+    blocks = f"CAST(ceil((sqrt(8.0D * greatest({bound}, 1) + 1.0D) - 1.0D) / 2.0D) AS INT)"
+    block = f"aggregate(sequence(1, n), acc.cur, (s, k) -> {step})"
     return (
-        f"aggregate(sequence(1, greatest({bound}, 1)), "
+        f"aggregate(sequence(1, {blocks}), "
         f"named_struct('cur', {seed}, 'prev', array(-1L)), "
-        f"(acc, n) -> if(acc.cur = acc.prev, acc, named_struct('cur', {step}, 'prev', acc.cur)), "
+        f"(acc, n) -> if(acc.cur = acc.prev, acc, named_struct('cur', {block}, 'prev', acc.cur)), "
         f"acc -> acc.cur)"
     )

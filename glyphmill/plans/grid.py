@@ -9,6 +9,8 @@ need no per-pixel rows read only the one-row-per-image mask table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +42,19 @@ def validate_alpha_grid(spark: SparkSession, folder: str) -> DataFrame:
     return validate.grid_report(_grid(spark, folder))
 
 
-def quarantine_alpha_grid(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Store the rows of invalid images apart from the usable grid, and return the report."""
-    usable, quarantined, report = validate.split_grid(_grid(spark, folder))
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantined")
-    usable.write.mode("overwrite").parquet(f"{out_dir}/usable")
+def quarantine_alpha_grid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store every distinct grid row with its image's checks, split by ``valid``, and return the report.
+
+    ``out_dir/rows/valid=true`` is the usable grid and ``valid=false`` the quarantined
+    rows. The grid is shuffled once: the report is written first and read back, then
+    one job joins it to the distinct rows and writes both parts.
+    """
+    out_dir = out_dir or scratch_path(spark, f"grid-split-{uuid.uuid4().hex}")
+    grid = _grid(spark, folder)
+    rows = validate.distinct_grid_rows(grid)
+    validate.grid_report(grid, rows).write.mode("overwrite").parquet(f"{out_dir}/report")
+    report = spark.read.parquet(f"{out_dir}/report")
+    rows.join(report, "image_id").write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/rows")
     return report
 
 
