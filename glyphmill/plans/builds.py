@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,32 +204,38 @@ def incremental_asset_rebuild(
     return merged[0]
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[str]:
-    import os
-
-    if not os.path.isdir(table_dir):
-        return []
-    return sorted(v for v in os.listdir(table_dir) if v.startswith("version-"))
+def latest_version(spark: SparkSession, table_dir: str) -> int | None:
+    """The newest committed version of the asset table, from its version log."""
+    try:
+        log = spark.read.parquet(f"{table_dir}/_log")
+    except AnalysisException:
+        return None
+    return log.agg(F.max("version")).first()[0]
 
 
 def current_assets(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    versions = _versions(spark, table_dir)
-    if not versions:
+    version = latest_version(spark, table_dir)
+    if version is None:
         return None
-    return spark.read.parquet(f"{table_dir}/{versions[-1]}")
+    return spark.read.parquet(f"{table_dir}/version-{version:06d}")
 
 
 def upsert_assets(spark: SparkSession, table_dir: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace rows with the same (image_id, variant, format) and add the rest."""
-    existing = current_assets(spark, table_dir)
+    """Replace rows with the same (image_id, variant, format) and add the rest.
+
+    The merged rows are written as a new version folder first; only then is the
+    version appended to the log, so readers never see a half-written version.
+    """
+    version = latest_version(spark, table_dir)
+    existing = None if version is None else spark.read.parquet(f"{table_dir}/version-{version:06d}")
     keys = ["image_id", "variant", "format"]
     if existing is None:
         merged = rows
     else:
         kept = existing.join(rows.select(*keys), keys, "left_anti")
         merged = kept.select(*ASSET_COLUMNS).unionByName(rows.select(*ASSET_COLUMNS))
-    versions = _versions(spark, table_dir)
-    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    number = (version or 0) + 1
     target = f"{table_dir}/version-{number:06d}"
-    merged.write.parquet(target)
+    merged.write.mode("overwrite").parquet(target)
+    spark.createDataFrame([(number,)], "version INT").write.mode("append").parquet(f"{table_dir}/_log")
     return rows, spark.read.parquet(target)
