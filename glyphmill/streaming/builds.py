@@ -11,17 +11,25 @@ output instead of adding to it: a restart neither loses nor repeats rows.
 * :func:`start_opaque_report` appends the report line per image and style; a
   file is complete when it lands, so a line is never revised.
 * :func:`start_grid_opaque_counts` receives pixel rows that may arrive spread
-  over batches, repeated or conflicting. Each batch appends its rows to a pixel
-  store, recomputes the images it touched from their stored rows, and appends one
-  event per image: its counts when the grid is complete and valid, or a
-  withdrawal. :func:`current_grid_opaque_counts` reads the latest event per image.
+  over batches, repeated or conflicting. Each image keeps its own streaming state
+  (``applyInPandasWithState`` keyed by ``image_id``), so a batch only loads the
+  state of the images it touches, never the rows received before. When an image's
+  grid becomes complete and clean, its rows go through the batch mask and count
+  operators and its counts are appended; when a later row spoils a reported
+  image, a withdrawal is appended. :func:`current_grid_opaque_counts` reads the
+  latest event per image.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from glyphmill.operators import counts, mask, validate
 from glyphmill.plans import builds
@@ -95,26 +103,125 @@ def start_opaque_report(
     return writer.start()
 
 
+# Per-image stream state. ``pos`` (y * width + x), ``alpha`` and ``icon_set`` hold
+# the distinct rows received so far, so the state is bounded by the grid size, not
+# by how often rows are delivered. Conflicts, rows outside the grid, bad alpha and
+# a second size can never be undone by later rows: such an image keeps only
+# ``broken`` and drops its rows.
+GRID_STATE_SCHEMA = (
+    "width int, height int, broken boolean, reported boolean, "
+    "pos array<bigint>, alpha array<smallint>, icon_set array<string>"
+)
+GRID_EVENT_SCHEMA = (
+    "image_id string, icon_set string, width int, height int, x int, y int, alpha smallint, complete boolean"
+)
+
+
+def _merge_rows(state: tuple, rows: pd.DataFrame) -> tuple:
+    """Fold one batch of an image's rows into its state tuple."""
+    width, height, broken, reported, known = state
+    if broken:
+        return state
+    rows = rows.drop_duplicates(["icon_set", "width", "height", "x", "y", "alpha"])
+    sizes = set(zip(rows["width"].tolist(), rows["height"].tolist()))
+    if width is not None:
+        sizes.add((width, height))
+    alpha = rows["alpha"]
+    bad_alpha = bool(alpha.isna().any()) or bool(((alpha < 0) | (alpha > 255)).any())
+    x, y = rows["x"], rows["y"]
+    outside = bool(((x < 0) | (x >= rows["width"]) | (y < 0) | (y >= rows["height"])).any())
+    if len(sizes) != 1 or bad_alpha or outside:
+        return width, height, True, reported, {}
+    width, height = sizes.pop()
+    pos = y.astype("int64") * width + x.astype("int64")
+    if pos.duplicated().any():
+        return width, height, True, reported, {}
+    for p, a, s in zip(pos.tolist(), alpha.astype("int64").tolist(), rows["icon_set"].tolist()):
+        held = known.get(p)
+        if held is None:
+            known[p] = (a, s)
+        elif held != (a, s):
+            return width, height, True, reported, {}
+    return width, height, False, reported, known
+
+
+def _track_grid(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit an image's rows once its grid is complete, or a withdrawal once spoiled."""
+    (image_id,) = key
+    if state.exists:
+        width, height, broken, reported, pos, alpha, icon_set = state.get
+        current = (width, height, broken, reported, dict(zip(pos, zip(alpha, icon_set))))
+    else:
+        current = (None, None, False, False, {})
+    for rows in batches:
+        current = _merge_rows(current, rows)
+    width, height, broken, reported, known = current
+    complete = not broken and len(known) == width * height
+    if complete and not reported:
+        pos = np.fromiter(known.keys(), dtype="int64", count=len(known))
+        yield pd.DataFrame(
+            {
+                "image_id": image_id,
+                "icon_set": [s for _, s in known.values()],
+                "width": width,
+                "height": height,
+                "x": (pos % width).astype("int32"),
+                "y": (pos // width).astype("int32"),
+                "alpha": np.fromiter((a for a, _ in known.values()), dtype="int16", count=len(known)),
+                "complete": True,
+            }
+        )
+        reported = True
+    elif broken and reported:
+        yield pd.DataFrame(
+            {"image_id": [image_id], "icon_set": [None], "width": [width], "height": [height],
+             "x": [None], "y": [None], "alpha": [None], "complete": [False]}
+        )
+        reported = False
+    state.update(
+        (
+            width,
+            height,
+            broken,
+            reported,
+            list(known.keys()),
+            [a for a, _ in known.values()],
+            [s for _, s in known.values()],
+        )
+    )
+
+
 def start_grid_opaque_counts(
     pixels: DataFrame,
     variants: DataFrame,
-    store_dir: str,
+    grids_dir: str,
     events_dir: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep per-image pixel state across batches and emit or withdraw its counts."""
+    """Track each image's grid in streaming state and emit or withdraw its counts.
+
+    The stateful step shuffles the batch's rows on ``image_id`` once; the state
+    store lives under the query's checkpoint. Each batch writes the grids that
+    completed in it to ``grids_dir`` (cutting the lineage back to the state
+    store), then appends their counts and any withdrawals to ``events_dir``.
+    """
+    tracked = pixels.select(*validate.GRID_COLUMNS).groupBy("image_id").applyInPandasWithState(
+        _track_grid,
+        outputStructType=GRID_EVENT_SCHEMA,
+        stateStructType=GRID_STATE_SCHEMA,
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select(*validate.GRID_COLUMNS).write.mode("overwrite").parquet(_batch_path(store_dir, batch_id))
-        store = spark.read.parquet(store_dir).filter(F.col("batch") <= batch_id)
-        touched = spark.read.parquet(_batch_path(store_dir, batch_id)).select("image_id").distinct()
-        rows = store.join(touched, "image_id").select(*validate.GRID_COLUMNS)
-        usable, _, report = validate.split_grid(rows)
-        result = counts.opaque_counts(mask.image_masks(usable), variants)
+        batch.write.mode("overwrite").parquet(_batch_path(grids_dir, batch_id))
+        changed = spark.read.parquet(_batch_path(grids_dir, batch_id))
+        done = changed.filter("complete").select(*validate.GRID_COLUMNS)
+        result = counts.opaque_counts(mask.image_masks(done), variants)
         shown = result.select("image_id", "variant", "opaque", "summary", F.lit(True).alias("valid"))
-        withdrawn = report.filter(~F.col("valid")).select(
+        withdrawn = changed.filter(~F.col("complete")).select(
             "image_id",
             F.lit(None).cast("string").alias("variant"),
             F.lit(None).cast("long").alias("opaque"),
@@ -124,7 +231,7 @@ def start_grid_opaque_counts(
         events = shown.unionByName(withdrawn).withColumn("event_batch", F.lit(batch_id).cast("long"))
         events.write.mode("overwrite").parquet(_batch_path(events_dir, batch_id))
 
-    writer = pixels.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = tracked.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

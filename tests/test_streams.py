@@ -19,7 +19,7 @@ def test_grid_stream_emits_and_withdraws(spark, scratch):
     spoiled.coalesce(1).write.parquet(os.path.join(landing, "b"))
     variants = spark.sql(VARIANTS_SQL)
     args = dict(
-        store_dir=os.path.join(scratch, "store"),
+        grids_dir=os.path.join(scratch, "grids"),
         events_dir=os.path.join(scratch, "events"),
         checkpoint=os.path.join(scratch, "ckpt"),
     )
@@ -53,3 +53,23 @@ def test_report_stream_matches_batch(spark, data_dir, scratch):
     assert sorted(tuple(r) for r in streams.read_batches(spark, args["table_dir"]).collect()) == want
     quarantined = {r["image_id"] for r in streams.read_batches(spark, args["quarantine_dir"]).collect()}
     assert quarantined == {r["image_id"] for r in builds.undecodable_files(spark, folder).collect()}
+
+
+def test_grid_stream_on_odd_table_matches_batch(spark, data_dir, scratch):
+    # The odd table holds repeated rows, conflicting pixels and broken grids; spread
+    # over many files, an image's rows arrive in several batches.
+    grid = spark.read.parquet(os.path.join(data_dir, "odd", "alpha_grid.parquet"))
+    landing = os.path.join(scratch, "landing")
+    grid.coalesce(1).write.option("maxRecordsPerFile", 25000).parquet(landing)
+    variants = spark.read.parquet(os.path.join(data_dir, "odd", "style_variants.parquet"))
+    args = dict(
+        grids_dir=os.path.join(scratch, "grids"),
+        events_dir=os.path.join(scratch, "events"),
+        checkpoint=os.path.join(scratch, "ckpt"),
+    )
+    streams.start_grid_opaque_counts(streams.landed_grid(spark, landing, 3), variants, **args).awaitTermination()
+    got = streams.current_grid_opaque_counts(spark, args["events_dir"])
+    want = counts.opaque_counts(mask.image_masks(validate.usable_grid(grid)), variants)
+    cols = ["image_id", "variant", "opaque", "summary"]
+    expected = sorted(map(tuple, want.select(*cols).collect()))
+    assert expected and sorted(map(tuple, got.select(*cols).collect())) == expected
