@@ -56,9 +56,13 @@ def test_report_stream_matches_batch(spark, data_dir, scratch):
 
 
 def test_grid_stream_on_odd_table_matches_batch(spark, data_dir, scratch):
-    # The odd table holds repeated rows, conflicting pixels and broken grids; spread
-    # over many files, an image's rows arrive in several batches.
-    grid = spark.read.parquet(os.path.join(data_dir, "odd", "alpha_grid.parquet"))
+    # The odd table holds repeated rows, conflicting pixels, mixed sizes and gaps;
+    # every image there also has a NULL alpha, so NULL becomes 0 and values above 255
+    # become 255 to keep some images clean. Spread over many files, an image's rows
+    # arrive in several batches.
+    grid = spark.read.parquet(os.path.join(data_dir, "odd", "alpha_grid.parquet")).withColumn(
+        "alpha", F.least(F.coalesce("alpha", F.lit(0)), F.lit(255)).cast("smallint")
+    )
     landing = os.path.join(scratch, "landing")
     grid.coalesce(1).write.option("maxRecordsPerFile", 25000).parquet(landing)
     variants = spark.read.parquet(os.path.join(data_dir, "odd", "style_variants.parquet"))
