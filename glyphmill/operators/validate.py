@@ -77,12 +77,18 @@ def grid_report(grid: DataFrame, rows: DataFrame | None = None) -> DataFrame:
         F.sum("outside_rows").alias("out_of_grid"),
         F.sum("bad_rows").alias("bad_alpha"),
     )
-    # Sizes come from the raw grid, not the repartitioned rows: partial aggregation
-    # then shrinks this side to about one row per image and task before its shuffle.
-    sizes = grid.groupBy("image_id").agg(
-        F.count_distinct("width", "height").alias("sizes"),
-        F.max("width").cast("long").alias("grid_width"),
-        F.max("height").cast("long").alias("grid_height"),
+    # Sizes come from the distinct rows, which already sit hash-partitioned on
+    # image_id: grouping by (image_id, width, height) and then by image_id adds no
+    # exchange and no second scan of the grid.
+    sizes = (
+        rows.groupBy("image_id", "width", "height")
+        .agg(F.lit(1).alias("one"))
+        .groupBy("image_id")
+        .agg(
+            F.count_if(F.col("width").isNotNull() & F.col("height").isNotNull()).alias("sizes"),
+            F.max("width").cast("long").alias("grid_width"),
+            F.max("height").cast("long").alias("grid_height"),
+        )
     )
     report = per_image.join(sizes, "image_id").withColumn(
         "missing",
