@@ -46,8 +46,10 @@ def _local_path(path: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this must be set to shared storage. Only when it is unset, as in
-    a local test session, a fresh local folder is created and registered.
+    On a cluster this must be set to shared storage, and a missing setting is an
+    error: a folder on one machine is not visible to the other executors. Only a
+    local-mode session with the setting unset, as in a test, gets a fresh local
+    folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return _local_path(current)
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="glyphmill-ckpt-")
     sc.setCheckpointDir(configured)
     return _local_path(sc.getCheckpointDir() or configured)
