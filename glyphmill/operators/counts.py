@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphmill.functions import bits
 from glyphmill.operators.paint import with_variants
 
 HOTSPOT = (12, 2)
@@ -135,3 +136,43 @@ def distinct_shape_estimate(masks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     shape = F.xxhash64("width", "height", "outside")
     return masks.groupBy("icon_set").agg(F.approx_count_distinct(shape, rsd).cast("long").alias("shapes"))
+
+
+def hotspot_transparent_cursors(
+    masks: DataFrame, variants: DataFrame, hotspot: tuple[int, int] = HOTSPOT, size: int = 32
+) -> DataFrame:
+    """Cursors whose click point is see-through, with the nearest opaque pixel.
+
+    Transparency does not depend on the paint style, so an image qualifies in
+    every style at once; the style only decides the colour of the nearest opaque
+    pixel (``nearest_kind``). Nearest means the smallest squared distance to the
+    hotspot, ties going to the smaller y and then the smaller x. A blank image has
+    no opaque pixel and gives NULL there.
+
+    The search runs on the image's own bit words: one ``array_min`` over at most
+    width x height candidates per flagged image, with no pixel rows and no shuffle.
+    """
+    hx, hy = hotspot
+    cursors = masks.filter((F.col("width") == size) & (F.col("height") == size))
+    flagged = cursors.filter(F.expr(bits.test_bit("outside", str(hx), str(hy))))
+    candidates = (
+        "transform(sequence(0, width * height - 1), p -> named_struct("
+        f"'d', (p % width - {hx}) * (p % width - {hx}) + (p DIV width - {hy}) * (p DIV width - {hy}), "
+        "'y', p DIV width, 'x', p % width))"
+    )
+    kept = f"filter({candidates}, c -> NOT ({bits.test_bit('outside', 'c.x', 'c.y')}))"
+    found = flagged.select("image_id", "icon_set", "width", "strong", F.expr(f"array_min({kept})").alias("near"))
+    styled = with_variants(found, variants)
+    strong = F.expr(bits.test_bit("strong", "near.x", "near.y"))
+    kind = F.when(F.col("near").isNull(), F.lit(None).cast("string")).when(
+        F.col("silhouette") | ~strong, F.lit("white")
+    ).otherwise(F.lit("black"))
+    return styled.select(
+        "image_id",
+        "icon_set",
+        "variant",
+        F.col("near.x").cast("int").alias("nearest_x"),
+        F.col("near.y").cast("int").alias("nearest_y"),
+        F.sqrt(F.col("near.d")).alias("distance"),
+        kind.alias("nearest_kind"),
+    )

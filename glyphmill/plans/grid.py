@@ -120,6 +120,11 @@ def distinct_shape_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return counts.distinct_shape_estimate(_masks(spark, folder))
 
 
+def hotspot_transparent_cursors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cursors whose hotspot is transparent, with the nearest opaque pixel per style."""
+    return counts.hotspot_transparent_cursors(_masks(spark, folder), _variants(spark, folder))
+
+
 def transparent_regions(spark: SparkSession, folder: str) -> DataFrame:
     return regions.transparent_regions(_masks(spark, folder))
 

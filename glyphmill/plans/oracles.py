@@ -102,6 +102,29 @@ FROM masked m CROSS JOIN style_variants v
 WHERE m.width = 32 AND m.height = 32 AND m.x = 12 AND m.y = 2"""
 )
 
+# Cursor images whose hotspot (12, 2) is outside, with the nearest kept pixel
+# (smallest squared distance, then smaller y, then smaller x) and its colour per style.
+HOTSPOT_TRANSPARENT_CURSORS_SQL = (
+    "WITH RECURSIVE "
+    + MASKED_CTE
+    + """, cursors AS (SELECT * FROM masked WHERE width = 32 AND height = 32),
+flagged AS (SELECT image_id FROM cursors WHERE x = 12 AND y = 2 AND outside),
+ranked AS (
+  SELECT c.image_id, c.x, c.y, c.alpha, (c.x - 12) * (c.x - 12) + (c.y - 2) * (c.y - 2) AS d,
+         row_number() OVER (PARTITION BY c.image_id ORDER BY (c.x - 12) * (c.x - 12) + (c.y - 2) * (c.y - 2), c.y, c.x) AS rn
+  FROM cursors c JOIN flagged USING (image_id)
+  WHERE NOT c.outside
+),
+nearest AS (
+  SELECT f.image_id, r.x, r.y, r.alpha, r.d
+  FROM flagged f LEFT JOIN ranked r ON r.image_id = f.image_id AND r.rn = 1
+)
+SELECT n.image_id, t.icon_set, v.variant, n.x::INT AS nearest_x, n.y::INT AS nearest_y,
+       sqrt(n.d) AS distance,
+       CASE WHEN n.x IS NULL THEN NULL WHEN v.silhouette OR n.alpha < 96 THEN 'white' ELSE 'black' END AS nearest_kind
+FROM nearest n JOIN totals t USING (image_id) CROSS JOIN style_variants v"""
+)
+
 PACK_MASK_ROWS_SQL = (
     "WITH RECURSIVE "
     + MASKED_CTE

@@ -17,6 +17,7 @@ CASES = {
     "leaky_outlines": (grid.leaky_outlines, oracles.LEAKY_OUTLINES_SQL),
     "degenerate_cursors": (grid.degenerate_cursors, oracles.DEGENERATE_CURSORS_SQL),
     "hotspot_pixels": (grid.hotspot_pixels, oracles.HOTSPOT_PIXELS_SQL),
+    "hotspot_transparent_cursors": (grid.hotspot_transparent_cursors, oracles.HOTSPOT_TRANSPARENT_CURSORS_SQL),
     "alpha_histogram": (grid.alpha_histogram, oracles.ALPHA_HISTOGRAM_SQL),
     "set_fill_summary": (grid.set_fill_summary, oracles.SET_FILL_SUMMARY_SQL),
     "pack_mask_rows": (grid.pack_mask_rows, oracles.PACK_MASK_ROWS_SQL),
