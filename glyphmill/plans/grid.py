@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from glyphmill.operators import counts, encode, mask, paint, regions, validate
 from glyphmill.operators.groups import identical_cursor_groups as group_identical
 from glyphmill.sources import tables
+from glyphmill.sources.assets import check_assets
 from glyphmill.sources.assets import write_assets as write_asset_files
 from glyphmill.session import scratch_path
 
@@ -166,5 +167,16 @@ def write_assets(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return write_asset_files(grid_assets(spark, folder), out_dir)
 
 
+def asset_size_check(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write every grid asset, then read the folder back and check each file.
+
+    A fresh folder is used unless one is given, so files of earlier runs are not
+    reported as unexpected. One row per file; ``problem`` is NULL when it is good.
+    """
+    out_dir = out_dir or scratch_path(spark, f"grid-assets-{uuid.uuid4().hex}")
+    written = write_asset_files(grid_assets(spark, folder), out_dir)
+    return check_assets(spark, out_dir, written)
+
+
 def with_icon_set(df: DataFrame) -> DataFrame:
     return df if "icon_set" in df.columns else df.withColumn("icon_set", F.lit(None).cast("string"))

@@ -36,3 +36,48 @@ def test_rerun_gives_same_files(spark, scratch):
     write_assets(df, out).collect()
     assert listing(out) == files
     assert asset_folder("a/b") != asset_folder("a%2Fb")
+
+
+def test_check_assets_flags_damaged_and_stray_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from glyphmill.operators import encode, mask, validate
+    from glyphmill.sources.assets import check_assets
+    from rasters import VARIANTS_SQL, hand_grid
+
+    grid = hand_grid(spark).filter(F.col("image_id").isin("ring", "snake"))
+    odd = grid.filter(F.col("image_id") == "ring").withColumn("image_id", F.lit("set a/ring 100%"))
+    masks = mask.image_masks(validate.usable_grid(grid.unionByName(odd)))
+    variants = spark.sql(VARIANTS_SQL)
+    assets = encode.encode_containers(encode.encode_bitmaps(masks, variants)).select(
+        "image_id", "file_name", "content"
+    ).unionByName(encode.render_previews(masks, variants).select("image_id", "file_name", "content"))
+    out = os.path.join(scratch, "assets")
+    written = write_assets(assets, out)
+    assert written.count() == 3 * 2 * 3
+
+    clean = check_assets(spark, out, written).collect()
+    assert len(clean) == 18 and all(r["problem"] is None for r in clean), [r for r in clean if r["problem"]]
+
+    # The damage below is made up for the test: a cut-off cursor, a wrong byte in
+    # an icon header, a deleted preview and a stray file.
+    paths = {(r["image_id"], r["file_name"]): os.path.join(out, r["path"]) for r in written.collect()}
+    cut = paths[("snake", "white-outline.cur")]
+    data = open(cut, "rb").read()
+    open(cut, "wb").write(data[:1000])
+    bad = paths[("set a/ring 100%", "white-solid.ico")]
+    data = bytearray(open(bad, "rb").read())
+    data[2] = 2
+    open(bad, "wb").write(bytes(data))
+    os.remove(paths[("ring", "white-outline-preview.png")])
+    open(os.path.join(out, "stray.cur"), "wb").write(b"not a cursor")
+
+    report = {(r["image_id"], r["file_name"], r["path"]): r["problem"] for r in check_assets(spark, out, written).collect()}
+    problems = {k: v for k, v in report.items() if v is not None}
+    assert problems == {
+        ("snake", "white-outline.cur", os.path.relpath(cut, out)): "length",
+        ("set a/ring 100%", "white-solid.ico", os.path.relpath(bad, out)): "header",
+        ("ring", "white-outline-preview.png", os.path.relpath(paths[("ring", "white-outline-preview.png")], out)): "missing",
+        (None, None, "stray.cur"): "unexpected",
+    }
+    assert len(report) == 19
