@@ -36,28 +36,37 @@ def _word_array(name: str) -> str:
 
 
 def packed_images(pixels: DataFrame) -> DataFrame:
-    """One row per image with its word arrays and pixel-class counts (no fill yet)."""
+    """One row per image with its word arrays and pixel-class counts (no fill yet).
+
+    ``pixels`` must hold every position of each image it is kept for; exact copies
+    of a row change nothing, since every word is a ``bit_or`` and every count is
+    taken from the words. So the raw delivered grid can be packed directly: the
+    word aggregation is partial, combining copies and the up-to-63 pixels of a word
+    map-side before its exchange, and a hot image spreads over all map tasks.
+    """
     cells = pixels.groupBy(
         "image_id",
         "width",
         "height",
         F.expr(bits.word_index()).alias("i"),
     ).agg(
-        F.min("icon_set").alias("icon_set"),
         F.expr(f"bit_or(if(alpha = 0, {bits.bit_of()}, 0L))").alias("free"),
         F.expr(f"bit_or(if(alpha >= {OUTLINE_ALPHA}, {bits.bit_of()}, 0L))").alias("strong"),
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((F.col("alpha") > 0) & (F.col("alpha") < OUTLINE_ALPHA)).alias("faint"),
+        F.expr(f"bit_or(if(alpha > 0 AND alpha < {OUTLINE_ALPHA}, {bits.bit_of()}, 0L))").alias("faint"),
     )
-    return cells.groupBy("image_id", "width", "height").agg(
-        F.min("icon_set").alias("icon_set"),
+    words = cells.groupBy("image_id", "width", "height").agg(
         F.expr(_word_array("free")).alias("free"),
         F.expr(_word_array("strong")).alias("strong"),
-        F.sum("n").alias("pixels"),
         F.expr("sum(bit_count(free))").alias("zero"),
-        F.sum("faint").alias("faint"),
+        F.expr("sum(bit_count(faint))").alias("faint"),
         F.expr("sum(bit_count(strong))").alias("outline"),
     )
+    # The smallest icon set of each image, from hash-deduplicated (image, set)
+    # pairs: a string minimum over every pixel row would sort them all.
+    sets = pixels.select("image_id", "icon_set").distinct().groupBy("image_id").agg(F.min("icon_set").alias("icon_set"))
+    return words.join(sets, "image_id").withColumn(
+        "pixels", F.col("width").cast("long") * F.col("height").cast("long")
+    )
 
 
 def fill_outside(packed: DataFrame) -> DataFrame:
@@ -66,13 +75,20 @@ def fill_outside(packed: DataFrame) -> DataFrame:
     return packed.withColumn("outside", F.expr(bits.fixpoint(seeds, "free", "zero")))
 
 
-def image_masks(pixels: DataFrame) -> DataFrame:
+def image_masks(pixels: DataFrame, valid: DataFrame | None = None) -> DataFrame:
     """Per image: word arrays ``free``, ``strong``, ``outside`` and the class counts.
 
+    ``pixels`` is a dense grid per image (copies allowed). With ``valid`` (a table
+    of ``image_id``), only those images are kept, before the fill runs: this is how
+    the raw delivered grid is masked without first gathering its rows per image.
+
     Columns: image_id, icon_set, width, height, free, strong, outside, pixels,
     outside_pixels, enclosed, faint, outline, opaque.
     """
-    filled = fill_outside(packed_images(pixels))
+    packed = packed_images(pixels)
+    if valid is not None:
+        packed = packed.join(valid.select("image_id"), "image_id")
+    filled = fill_outside(packed)
     outside_pixels = F.expr("aggregate(outside, 0L, (a, w) -> a + bit_count(w))")
     return filled.select(
         "image_id",

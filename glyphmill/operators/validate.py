@@ -6,11 +6,12 @@ exact repeated rows are dropped, and then every position ``0 <= x < width``,
 ``0 <= y < height`` must be held by exactly one row with alpha in 0..255, with no
 row outside the grid and one size for the whole image.
 
-All of this is computed after a single shuffle on ``image_id``: every later
-aggregation is keyed by ``image_id`` plus more columns, which that hash
-partitioning already satisfies, so Spark plans no further exchange. An image
-holds a bounded number of rows (its width times its height), so hot icon sets
-never become hot partitions here.
+Every step is a partial aggregation: exact copies collapse map-side before the
+first exchange, positions and images are merged from partial results, so an
+image (or a group of repeated deliveries) holding a large share of all rows
+never lands whole in one task. The checks need the exact distinct rows, so the
+distinct rows are shuffled once more by position; the per-image results are a
+few numbers per image.
 """
 
 from __future__ import annotations
@@ -44,15 +45,10 @@ def good_alpha() -> Column:
 def distinct_grid_rows(grid: DataFrame) -> DataFrame:
     """Distinct grid rows with ``copies``, the number of times each was delivered.
 
-    The repartition on ``image_id`` is the one shuffle of the raw grid; grouping
-    treats NULL alpha values as equal, so repeated NULL rows also collapse.
+    The aggregation is partial, so copies are counted map-side before the shuffle;
+    grouping treats NULL alpha values as equal, so repeated NULL rows collapse too.
     """
-    return (
-        grid.select(*GRID_COLUMNS)
-        .repartition("image_id")
-        .groupBy(*GRID_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    return grid.select(*GRID_COLUMNS).groupBy(*GRID_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def grid_report(grid: DataFrame, rows: DataFrame | None = None) -> DataFrame:
@@ -117,9 +113,7 @@ def split_grid(grid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     rows = distinct_grid_rows(grid)
     report = grid_report(grid, rows)
-    # An inner join with the one-row-per-image report acts as a semi join but is not
-    # pushed below the dedupe, so the grid is shuffled once and the exchange reused.
-    valid_ids = report.filter("valid").select("image_id")
+    valid_ids = valid_images(report)
     usable = rows.join(valid_ids, "image_id").select(*GRID_COLUMNS)
     quarantined = rows.join(report.filter(~F.col("valid")), "image_id").select(
         *GRID_COLUMNS, "copies", *REPORT_COLUMNS[1:-1]
@@ -127,6 +121,11 @@ def split_grid(grid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return usable, quarantined, report
 
 
+def valid_images(report: DataFrame) -> DataFrame:
+    """The ``image_id`` of every valid image of a report."""
+    return report.filter("valid").select("image_id")
+
+
 def usable_grid(grid: DataFrame) -> DataFrame:
     """Distinct rows of valid images only: the input of every mask job."""
     return split_grid(grid)[0]

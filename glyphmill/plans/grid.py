@@ -31,7 +31,9 @@ def _usable(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _masks(spark: SparkSession, folder: str) -> DataFrame:
-    return mask.image_masks(_usable(spark, folder))
+    """Masks of the valid images, packed from the raw grid (see ``image_masks``)."""
+    grid = _grid(spark, folder)
+    return mask.image_masks(grid, validate.valid_images(validate.grid_report(grid)))
 
 
 def _variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,8 +111,8 @@ def alpha_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def set_fill_summary(spark: SparkSession, folder: str) -> DataFrame:
     grid = _grid(spark, folder)
-    usable, _, report = validate.split_grid(grid)
-    return counts.set_fill_summary(grid, report, mask.image_masks(usable))
+    report = validate.grid_report(grid)
+    return counts.set_fill_summary(grid, report, mask.image_masks(grid, validate.valid_images(report)))
 
 
 def opaque_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,13 +22,20 @@ SESSION_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Local runs read a few single-file tables; a low per-file open cost lets Spark
+# split such a file by row group across the cores instead of reading it in one
+# task. Cluster sessions keep their own file-split settings.
+LOCAL_CONF = {
+    "spark.sql.files.openCostInBytes": str(64 * 1024),
+}
+
 
 def local_session(
     cores: int | str = "*", shuffle_partitions: int = 8, app: str = "glyphmill", checkpoint: str | None = None
 ) -> SparkSession:
     """A local session for tests and small runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for key, value in SESSION_CONF.items():
+    for key, value in {**SESSION_CONF, **LOCAL_CONF}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "16g")
