@@ -60,17 +60,20 @@ def _round_clamp(v):
     return F.least(F.greatest(F.round(v, 0), F.lit(0.0)), F.lit(255.0)).cast("smallint")
 
 
-def resize_alpha(pixels: DataFrame, size: int = SIZE) -> DataFrame:
+def resize_alpha(pixels: DataFrame, size: int = SIZE, images: DataFrame | None = None) -> DataFrame:
     """Resample alpha grids (``image_id, width, height, x, y, alpha``) to ``size`` square.
 
     Grids already of that size pass through unchanged. ``pixels`` should be hash
-    partitioned by ``image_id`` (see :func:`partition_images`).
+    partitioned by ``image_id`` (see :func:`partition_images`). ``images``, one row
+    per image with ``width`` and ``height``, is where the source lengths of the
+    weight table are taken from; without it they come from the pixel rows.
     """
     same = pixels.filter((F.col("width") == size) & (F.col("height") == size))
     other = pixels.filter((F.col("width") != size) | (F.col("height") != size))
+    sizes = other if images is None else images.filter((F.col("width") != size) | (F.col("height") != size))
     lengths = (
-        other.select(F.col("width").alias("length"))
-        .union(other.select(F.col("height").alias("length")))
+        sizes.select(F.col("width").alias("length"))
+        .union(sizes.select(F.col("height").alias("length")))
         .distinct()
     )
     weights = lanczos_weights(lengths, size)

@@ -40,7 +40,7 @@ def persist(df: DataFrame, name: str) -> DataFrame:
 def cursor_grid(decoded: DataFrame) -> DataFrame:
     """A 32 x 32 alpha grid (``image_id, icon_set, width, height, x, y, alpha``) per image."""
     images = resize.partition_images(decoded.select("image_id", "width", "height", "rgba"))
-    grid = resize.resize_alpha(rgba.alpha_pixels(images))
+    grid = resize.resize_alpha(rgba.alpha_pixels(images), images=decoded.select("width", "height"))
     return grid.withColumn("icon_set", F.lit(None).cast("string"))
 
 
