@@ -62,8 +62,11 @@ def packed_images(pixels: DataFrame) -> DataFrame:
         F.expr("sum(bit_count(strong))").alias("outline"),
     )
     # The smallest icon set of each image, from hash-deduplicated (image, set)
-    # pairs: a string minimum over every pixel row would sort them all.
-    sets = pixels.select("image_id", "icon_set").distinct().groupBy("image_id").agg(F.min("icon_set").alias("icon_set"))
+    # pairs: a string minimum over every pixel row would sort them all. The count
+    # in the result keeps the optimizer from dropping the dedupe below a min,
+    # which on its own ignores duplicates.
+    smallest = F.when(F.count(F.lit(1)) > 0, F.min("icon_set"))
+    sets = pixels.select("image_id", "icon_set").distinct().groupBy("image_id").agg(smallest.alias("icon_set"))
     return words.join(sets, "image_id").withColumn(
         "pixels", F.col("width").cast("long") * F.col("height").cast("long")
     )

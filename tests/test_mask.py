@@ -98,3 +98,34 @@ def test_wide_grid_words_cross_boundaries(spark):
     assert row["enclosed"] == 9
     assert row["outline"] == 5 + 2 * 11 + 2
     assert row["outside_pixels"] == 650 - row["outline"] - 9
+
+
+def test_grid_plans_pre_aggregate_before_every_shuffle(spark):
+    # A hot image or a group of copies must not land whole in one task: every
+    # exchange over the grid sits on top of a partial aggregate, nothing is
+    # repartitioned by image first, and a string aggregate only sorts rows that a
+    # hash aggregate has already reduced.
+    grid = hand_grid(spark)
+    report = validate.grid_report(grid)
+    masks = mask.image_masks(grid, validate.valid_images(report))
+    for df in (report, masks):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_COL" not in plan
+        lines = plan.splitlines()
+        for n, line in enumerate(lines):
+            if "SortAggregate" in line:
+                below = next(x for x in lines[n + 1 :] if "Sort" not in x and "Exchange" not in x)
+                assert "HashAggregate" in below, below
+            if "Exchange hashpartitioning" in line:
+                below = lines[n + 1] if n + 1 < len(lines) else ""
+                assert "Aggregate" in below and "partial_" in below or "functions=[]" in below, below
+
+
+def test_masks_from_raw_grid_match_masks_from_usable_rows(spark, masks):
+    grid = hand_grid(spark)
+    noisy = grid.unionByName(grid).unionByName(grid.filter(F.col("image_id") == "ring"))
+    raw = mask.image_masks(noisy, validate.valid_images(validate.grid_report(noisy)))
+    cols = ["image_id", "icon_set", "width", "height", "outside", "pixels", "enclosed", "faint", "outline", "opaque"]
+    want = {r["image_id"]: tuple(r[c] if not isinstance(r[c], list) else tuple(r[c]) for c in cols) for r in masks.collect()}
+    got = {r["image_id"]: tuple(r[c] if not isinstance(r[c], list) else tuple(r[c]) for c in cols) for r in raw.collect()}
+    assert got == want
