@@ -39,6 +39,18 @@ def text_key() -> tuple:
     return F.col("doc_id"), F.xxhash64("text").alias("text_hash")
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """At most ``most`` texts with their ``label``: those of the labels with the smallest hash of the id.
+
+    The labels are picked first, so the side that is broadcast has at most ``most`` rows and
+    the texts are not shuffled.
+    """
+    order = F.xxhash64("doc_id")
+    picked = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias(label)).orderBy(order, "doc_id", label).limit(most)
+    texts = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id")
+    return texts.orderBy(order, "text", label).limit(most).select(label, "text")
+
+
 def chunks(texts: list[bytes | None], most: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """(first row, texts) of consecutive groups of about ``most`` bytes; a longer text is alone."""
     first, size, group = 0, 0, []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.llm.common import batch, table
+from glyphmill.llm.common import batch, labelled_sample, table
 
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 18
@@ -49,19 +49,19 @@ def ngrams(text: bytes) -> np.ndarray:
     return np.flatnonzero(found)
 
 
-def train(labelled: DataFrame, most_texts: int = 6000, ridge: float = 1e-4, steps: int = 150) -> Toxicity:
-    """A classifier from texts with a ``toxic`` label (1 or 0).
+def train(documents: DataFrame, labels: DataFrame, most_texts: int = 4000, ridge: float = 1e-4, steps: int = 150) -> Toxicity:
+    """A classifier from ``documents`` with a ``toxic`` label (1 or 0) that is not held out.
 
-    At most ``most_texts`` texts are used, those with the smallest hash; that bounds what the
+    At most ``most_texts`` labels are used, those with the smallest hash; that bounds what the
     fit holds. Without texts of both kinds every text scores 0.
     """
-    picked = labelled.where("text is not null and toxic is not null").orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(most_texts)
+    picked = labelled_sample(documents, labels.where(~held_out(F.col("doc_id"))), "toxic", most_texts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             yield pa.RecordBatch.from_pydict({"toxic": rows.column("toxic"), "grams": [ngrams(t).astype(np.int32).tobytes() for t in rows.column("text").to_pylist()]})
 
-    found = picked.select(F.col("toxic").cast("int").alias("toxic"), F.col("text").cast("binary").alias("text")).mapInArrow(features, "toxic int, grams binary").toArrow()
+    found = picked.select("toxic", F.col("text").cast("binary").alias("text")).mapInArrow(features, "toxic int, grams binary").toArrow()
     toxic = np.array(found["toxic"].to_pylist(), np.float64)
     if len(set(toxic)) < 2:
         return Toxicity(np.zeros(BUCKETS, np.float32), -50.0)
@@ -111,12 +111,19 @@ def score(documents: DataFrame, model: Toxicity, threshold: float = 0.3) -> Data
     return columns.mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int")
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their label, without the rows that are held out."""
-    return documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out(F.col("doc_id")))
+def without_toxic(documents: DataFrame, model: Toxicity, threshold: float = 0.3) -> DataFrame:
+    """``documents`` without those that score ``threshold`` or more; all columns pass."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            texts = rows.column(rows.schema.names.index("text")).cast(pa.binary()).to_pylist()
+            yield rows.filter(pa.array([shared.value.score(t or b"") < threshold for t in texts], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every text of ``documents``, with a classifier from ``labels``."""
     documents = table(spark, folder, "documents")
-    return score(documents, train(labelled_texts(documents, table(spark, folder, "labels"))))
+    return score(documents, train(documents, table(spark, folder, "labels")))
