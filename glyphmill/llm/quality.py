@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.llm.common import batch, chunks, table
+from glyphmill.llm.common import batch, chunks, labelled_sample, table
 from glyphmill.llm.crf import CONTENT, Crf, fit
 from glyphmill.llm.words import window_hashes, word_hashes
 
@@ -58,22 +58,22 @@ def content_share(text: str, model: Crf) -> float:
     return float(sizes[model.decode(line_features(lines)) == CONTENT].sum() / max(1, sizes.sum()))
 
 
-def train(labelled: DataFrame, most_texts: int = 4000) -> Crf:
-    """A field learned from texts with a ``quality`` label (1 good, 0 poor).
+def train(documents: DataFrame, labels: DataFrame, most_texts: int = 4000) -> Crf:
+    """A field learned from ``documents`` with a ``quality`` label (1 good, 0 poor).
 
-    At most ``most_texts`` texts are used, those with the smallest hash. Labels exist for
+    At most ``most_texts`` labels are used, those with the smallest hash. Labels exist for
     texts, not for lines: at first every line takes its text's label. A first fit then
     tells which lines of poor texts read as content; they are relabelled for the second fit.
     Without texts of both kinds every line counts as content.
     """
-    picked = labelled.where("text is not null and quality is not null").orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(most_texts)
+    picked = labelled_sample(documents, labels, "quality", most_texts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             matrices = [line_features(t.split("\n")) for t in rows.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({"quality": rows.column("quality"), "lines": [m.astype(np.float32).tobytes() for m in matrices]})
 
-    found = picked.select(F.col("quality").cast("int").alias("quality"), "text").mapInArrow(features, "quality int, lines binary").toPandas()
+    found = picked.mapInArrow(features, "quality int, lines binary").toPandas()
     if found["quality"].nunique() < 2:
         return Crf(np.array([1.0] + [0.0] * 9), np.zeros((2, 2)))
     sequences, labels = [], []
@@ -136,5 +136,4 @@ def score(documents: DataFrame, model: Crf, least_content: float = 0.5, least_wo
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every text of ``documents``, with a model from ``labels``."""
     documents = table(spark, folder, "documents")
-    labelled = documents.select("doc_id", "text").join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
-    return score(documents, train(labelled))
+    return score(documents, train(documents, table(spark, folder, "labels")))
