@@ -57,7 +57,7 @@ def scores(documents: DataFrame, order: int = 2, least: int = 2) -> DataFrame:
         bounds, found = ngrams(texts, order)
         keys, inverse, counts = np.unique(np.concatenate([h for _, h in found]), return_inverse=True, return_counts=True)
         # A part owns a range of hashes, so the sorted keys of a part are neighbours.
-        cuts = np.searchsorted(keys, np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks))
+        cuts = np.searchsorted(keys, np.array([(part << 64) // blocks for part in range(1, blocks)], np.uint64))
         return bounds, found, keys, inverse, counts, [0, *cuts.tolist(), len(keys)]
 
     def asked(rows: pa.Table) -> pa.Table:

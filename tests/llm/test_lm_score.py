@@ -7,9 +7,9 @@ import pytest
 from glyphmill.llm import lm_score
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_equals_brute_force(spark, monkeypatch, order):
-    monkeypatch.setattr(lm_score, "BLOCK_BYTES", 2000)
+@pytest.mark.parametrize("order, block_bytes", [(1, 2000), (2, 2000), (3, 2000), (2, 1 << 20)])
+def test_equals_brute_force(spark, monkeypatch, order, block_bytes):
+    monkeypatch.setattr(lm_score, "BLOCK_BYTES", block_bytes)
     chance = random.Random(7)
     rows = [(i, " ".join(chance.choices("abcdefgh", k=chance.randint(0, 40)))) for i in range(100)]
     rows += [(3, rows[3][1]), (None, "a b c"), (200, None), (201, ""), (202, "never seen words")]
