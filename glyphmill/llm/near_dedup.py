@@ -140,7 +140,7 @@ def candidate_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The classes that may have a link, by how many of their shingles occur in another class.
+    """The classes that may have a link (class, size, shared): enough of their shingles occur in others.
 
     Similar sets a and b share at least percent / (100 + percent) * (|a| + |b|) shingles, and b is
     no smaller than the smallest set that shares a bucket with a, nor than percent of a.
@@ -160,25 +160,38 @@ def linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
     mates = sized.join(smallest, "bucket").groupBy("class", "size").agg(F.min("smallest").alias("smallest"))
     other = F.greatest(F.col("smallest"), F.col("size") * percent / 100)
-    return mates.join(shared, "class").where(F.col("shared") * (100 + percent) >= percent * (F.col("size") + other)).select("class")
+    return mates.join(shared, "class").where(F.col("shared") * (100 + percent) >= percent * (F.col("size") + other)).select("class", "size", "shared")
 
 
-def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(class, label) of all linked classes, from the buckets they share (``members``: bucket, class)."""
+def links(members: DataFrame, able: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(class, label) of all linked classes, from the buckets they share (``members``: bucket, class).
+
+    ``able`` has each class's size and shared shingles; two sets have no more in common than
+    either shares with any other, which rules out most pairs before they are made.
+    """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("mates"))
-    degree = members.join(sizes, "bucket").groupBy("class").agg(F.sum("mates").alias("degree"))
+    degree = members.join(sizes, "bucket").groupBy("class").agg(F.sum("mates").alias("degree"), F.collect_list("bucket").alias("buckets"))
+    members = stored(members.join(able, "class").join(degree.select("class", "buckets"), "class"), "members")
     state = stored(degree.select("class", "degree", F.col("class").alias("label"), F.lit(1).cast("long").alias("together"), F.lit(False).alias("served")), "classes")
-    found, centres = None, 1
+    found, turn = None, 0
     while True:
         rows = stored(members.join(state, "class"), "members")
-        split = rows.where("not served").groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
-        order = Window.partitionBy("bucket").orderBy("together", F.desc("degree"), "class")
-        first = rows.where("not served").join(split, "bucket").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres)
-        serving = stored(first.select("class").distinct(), "centres")
+        split = rows.where("not served").groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(F.struct("together", "label")).alias("main")).where("low != high").select("bucket", "main.label")
+        order = Window.partitionBy("bucket").orderBy(F.desc("degree"), "class")
+        centres = 16 ** max(0, turn - 2)
+        waiting = stored(rows.where("not served").join(split.withColumnRenamed("label", "main"), "bucket").select("bucket", "class", "degree", "label", "main"), "waiting")
+        outside = waiting.where("label != main") if turn else waiting  # the largest component of a bucket need not serve
+        first = outside.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres).groupBy("class").agg(F.count("*").alias("firsts"))
+        if centres == 1:  # only classes that come first in all their buckets, so that a group gets one centre
+            first = first.join(outside.groupBy("class").agg(F.count("*").alias("buckets")), "class").where("firsts = buckets")
+        serving = stored(first.select("class"), "centres")
         if serving.isEmpty():
             return state.where("together > 1").select("class", "label")
-        ahead = rows.join(serving, "class").select("bucket", F.col("class").alias("a"), F.col("label").alias("label_a"))
-        pairs = ahead.join(rows.select("bucket", F.col("class").alias("b"), "label"), "bucket").where("label != label_a").select("a", "b").distinct()
+        ahead = rows.join(serving, "class").select("bucket", F.col("class").alias("a"), F.col("label").alias("label_a"), F.col("size").alias("size_a"), F.col("shared").alias("shared_a"), F.col("buckets").alias("buckets_a"))
+        mates = rows.select("bucket", F.col("class").alias("b"), "label", "size", "shared", "buckets")
+        enough = (100 + percent) * F.least("shared", "shared_a") >= percent * (F.col("size") + F.col("size_a"))
+        once = F.col("bucket") == F.array_min(F.array_intersect("buckets", "buckets_a"))  # of the buckets that a pair shares, one makes it
+        pairs = ahead.join(mates, "bucket").where((F.col("label") != F.col("label_a")) & enough & once).select("a", "b").distinct()
         new = stored(confirmed(pairs, sets, percent), "links")
         found = new if found is None else found.unionByName(new)
         tied = components(found).withColumnRenamed("node", "class")
@@ -187,7 +200,7 @@ def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         state = stored(known.select(
             "class", "degree", F.coalesce("label", "class").alias("label"), F.coalesce("together", F.lit(1).cast("long")).alias("together"), (F.col("served") | F.coalesce("now", F.lit(False))).alias("served"),
         ), "classes")
-        centres *= 16
+        turn += 1
 
 
 def groups(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -199,8 +212,10 @@ def groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     shared = stored(members.groupBy("bucket").agg(F.count("*").alias("times")).where("times > 1").select("bucket"), "buckets")
     members = stored(members.join(shared, "bucket"), "members")
     sets = stored(candidate_sets(documents, classes.join(members.select("class").distinct(), "class")), "sets")
-    able = stored(linkable(members, sets, percent), "linkable")
-    labels = links(stored(members.join(able, "class"), "members"), sets, percent)
+    for _ in range(2):  # what has no link can't be another's partner either
+        able = stored(linkable(members, sets, percent), "linkable")
+        members, sets = stored(members.join(able.select("class"), "class"), "members"), sets.join(able.select("class"), "class")
+    labels = links(members, able, stored(sets, "sets"), percent)
     named = classes.select("class", "doc_id").join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
     first = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     component = stored(named.join(first, "label").select("class", "component_id"), "components")
