@@ -27,7 +27,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     once the application has ended.
     """
     path = scratch_path(frame.sparkSession, f"{name}-{uuid.uuid4().hex}")
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -121,7 +121,7 @@ def repeated_windows(documents: DataFrame, window: int, bits: int) -> DataFrame:
 
     texts = documents.where("doc_id is not null").select(*text_key(), F.col("text").cast("binary").alias("text"))
     found = stored(texts.mapInArrow(run, "doc_id long, text_hash long, start int, window long"), "windows")
-    first = found.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    first = found.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times")).where("times > 1")
     return found.join(first.select("window", "first_id"), "window").where("doc_id > first_id").select("doc_id", "text_hash", "start")
 
 
