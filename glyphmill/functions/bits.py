@@ -13,11 +13,12 @@ ALL_BITS = (1 << WORD_BITS) - 1
 
 
 def words_per_row(width: str = "width") -> str:
-    return f"CAST(({width} + {WORD_BITS - 1}) DIV {WORD_BITS} AS INT)"
+    return f"CAST((CAST({width} AS BIGINT) + {WORD_BITS - 1}) DIV {WORD_BITS} AS INT)"
 
 
 def word_index(x: str = "x", y: str = "y", width: str = "width") -> str:
-    return f"CAST({y} * {words_per_row(width)} + {x} DIV {WORD_BITS} AS INT)"
+    """A BIGINT, so that no delivered size or position overflows it."""
+    return f"(CAST({y} AS BIGINT) * {words_per_row(width)} + {x} DIV {WORD_BITS})"
 
 
 def bit_of(x: str = "x") -> str:
@@ -28,7 +29,7 @@ def bit_of(x: str = "x") -> str:
 def test_bit(words: str, x: str = "x", y: str = "y", width: str = "width") -> str:
     """True when pixel (x, y) is set in the word array ``words``."""
     return (
-        f"(shiftright(get({words}, {word_index(x, y, width)}), CAST({x} % {WORD_BITS} AS INT)) & 1L) = 1L"
+        f"(shiftright(get({words}, CAST({word_index(x, y, width)} AS INT)), CAST({x} % {WORD_BITS} AS INT)) & 1L) = 1L"
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions import bits
 
-# Alpha at or above this stays as the dark outline in the outlined paint style.
+# From this alpha on, a stroke counts as strong: black unless the style is a silhouette.
 OUTLINE_ALPHA = 96
 
 MASKED_COLUMNS = ["image_id", "icon_set", "width", "height", "x", "y", "alpha", "outside"]
@@ -42,9 +42,11 @@ def packed_images(pixels: DataFrame) -> DataFrame:
     of a row change nothing, since every word is a ``bit_or`` and every count is
     taken from the words. So the raw delivered grid can be packed directly: the
     word aggregation is partial, combining copies and the up-to-63 pixels of a word
-    map-side before its exchange, and a hot image spreads over all map tasks.
+    map-side before its exchange, and a hot image spreads over all map tasks. Rows outside
+    their grid are left out; they make their image invalid elsewhere.
     """
-    cells = pixels.groupBy(
+    inside = "x >= 0 AND x < width AND y >= 0 AND y < height"
+    cells = pixels.where(inside).groupBy(
         "image_id",
         "width",
         "height",

@@ -4,9 +4,8 @@ Each pixel ends up transparent (the outside background), white (the fill: holes,
 faint strokes, and every kept pixel of a silhouette style) or black (strong
 strokes of an outlined style).
 
-The style table is a small dimension. It is read once, checked against a hard
-row limit, and turned into a literal array that ``explode`` fans out inside the
-same codegen stage: no join and no exchange, whatever the size of the pixel side.
+Every row is paired with every row of the style table, which is what is asked for;
+the optimizer sends the smaller side to the larger one.
 """
 
 from __future__ import annotations
@@ -16,38 +15,15 @@ from pyspark.sql import functions as F
 
 from glyphmill.operators.mask import OUTLINE_ALPHA
 
-# The most paint styles a run accepts; the styles are inlined into every plan.
-MAX_VARIANTS = 64
-
 FILL = (255, 255, 255)
 OUTLINE = (0, 0, 0)
 
 COLOR_TYPE = "struct<r: smallint, g: smallint, b: smallint>"
 
 
-def variant_rows(variants: DataFrame) -> list[tuple[str, bool]]:
-    rows = variants.select("variant", "silhouette").limit(MAX_VARIANTS + 1).collect()
-    if len(rows) > MAX_VARIANTS:
-        raise ValueError(f"more than {MAX_VARIANTS} paint styles")
-    return [(r["variant"], bool(r["silhouette"])) for r in rows]
-
-
-def variants_column(variants: DataFrame) -> Column:
-    """A literal array of ``struct(variant, silhouette)``, one per style."""
-    rows = variant_rows(variants)
-    if not rows:
-        return F.array().cast("array<struct<variant: string, silhouette: boolean>>")
-    return F.array(*[F.struct(F.lit(v).alias("variant"), F.lit(s).alias("silhouette")) for v, s in rows])
-
-
 def with_variants(df: DataFrame, variants: DataFrame) -> DataFrame:
     """Every row of ``df`` once per paint style, with ``variant`` and ``silhouette``."""
-    return (
-        df.select("*", F.explode(variants_column(variants)).alias("_style"))
-        .withColumn("variant", F.col("_style.variant"))
-        .withColumn("silhouette", F.col("_style.silhouette"))
-        .drop("_style")
-    )
+    return df.crossJoin(variants.select("variant", F.coalesce("silhouette", F.lit(False)).alias("silhouette")))
 
 
 def expand_variants(masked: DataFrame, variants: DataFrame) -> DataFrame:

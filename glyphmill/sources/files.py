@@ -13,6 +13,7 @@ pushdown and pruning still reach the scan.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,18 +153,6 @@ def decode_png(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_decode_one(c) for c in content], columns=["width", "height", "rgba", "reason"])
 
 
-@F.pandas_udf(DECODED_TYPE)
-def decode_png_strict(image_id: pd.Series, content: pd.Series) -> pd.DataFrame:
-    """Decode each file; the task fails on the first undecodable one, naming it."""
-    rows = []
-    for name, data in zip(image_id, content):
-        row = _decode_one(data)
-        if row["reason"] is not None:
-            raise png.PngError(row["reason"], f"cannot decode {name}")
-        rows.append(row)
-    return pd.DataFrame(rows, columns=["width", "height", "rgba", "reason"])
-
-
 @F.pandas_udf(T.StringType())
 def png_failure_reason(content: pd.Series) -> pd.Series:
     return pd.Series([png.failure_reason(c) for c in content], dtype="object")
@@ -176,20 +165,23 @@ def decoded_files(images: DataFrame) -> DataFrame:
 
 
 def decode_images(images: DataFrame) -> DataFrame:
-    """Decode every selected file to RGBA; the job fails on an undecodable file."""
-    decoded = images.select("image_id", decode_png_strict("image_id", "content").alias("d"))
-    return decoded.select("image_id", "d.width", "d.height", "d.rgba")
+    """Decode every selected file to RGBA; the job fails on the first undecodable file, naming it.
+
+    The rows come out of the decoding step itself, so that no column choice skips it.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for image_id, content in zip(batch["image_id"], batch["content"]):
+                row = _decode_one(content)
+                if row["reason"] is not None:
+                    raise png.PngError(row["reason"], f"cannot decode {image_id}")
+                yield pd.DataFrame([(image_id, row["width"], row["height"], row["rgba"])], columns=["image_id", "width", "height", "rgba"])
+
+    return images.select("image_id", "content").mapInPandas(run, "image_id string, width int, height int, rgba binary")
 
 
 def undecodable_files(images: DataFrame) -> DataFrame:
     """Selected files that cannot be decoded, with the first reason that applies."""
     reasons = images.select("image_id", png_failure_reason("content").alias("reason"))
     return reasons.filter(F.col("reason").isNotNull())
-
-
-def split_decodable(images: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(decoded, quarantine)``: decodable images and the rest with their reason."""
-    decoded = decoded_files(images)
-    good = decoded.filter(F.col("reason").isNull()).select("image_id", "width", "height", "rgba")
-    bad = decoded.filter(F.col("reason").isNotNull()).select("image_id", "reason")
-    return good, bad

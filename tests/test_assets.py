@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import Row
 
-from glyphmill.sources.assets import asset_folder, write_assets
+from glyphmill.sources.assets import asset_folder, asset_path, local_folder, write_assets
 
 SCHEMA = "image_id string, file_name string, content binary"
 
@@ -31,7 +32,7 @@ def test_rerun_gives_same_files(spark, scratch):
     first = {r["path"]: r["length"] for r in write_assets(df, out).collect()}
     files = listing(out)
     assert len(files) == 4 and set(files) == set(first)
-    assert files["a/u1/hand.png/white.cur"] == b"one" and files["b/u1/hand.png/white.cur"] == b"two"
+    assert files["ja%2Fu1%2Fhand.png/white.cur"] == b"one" and files["jb%2Fu1%2Fhand.png/white.cur"] == b"two"
     assert all(not p.startswith("..") for p in files)
     write_assets(df, out).collect()
     assert listing(out) == files
@@ -81,3 +82,20 @@ def test_check_assets_flags_damaged_and_stray_files(spark, scratch):
         (None, None, "stray.cur"): "unexpected",
     }
     assert len(report) == 19
+
+
+def test_every_name_gets_a_path_of_its_own():
+    # made-up ids: empty parts, absolute, hidden, parent folders, at and beyond the length of a folder name
+    ids = ["a//b", "a/b", "/x", "x", "_d/a", ".d", "..", "../up", "~", "x" * 100, "x" * 101, "x" * 300, "x" * 100 + "~", "é" * 90, ""]
+    names = ["white.cur", "_hidden.cur", ".cur", "%5Fhidden.cur", "jx", "n" * 101, "w" * 300 + ".cur"]
+    paths = {asset_path(i, n) for i in ids for n in names}
+    assert len(paths) == len(ids) * len(names)
+    parts = [part for path in paths for part in path.split("/")]
+    assert all(part and part[0] not in "._" and len(part) <= 110 for part in parts)
+    assert not any(a != b and b.startswith(a + "/") for a in paths for b in paths)
+
+
+def test_only_mounted_folders_are_taken():
+    assert local_folder("file:///data/out") == local_folder("file:/data/out") == local_folder("/data/out") == "/data/out"
+    with pytest.raises(ValueError):
+        local_folder("hdfs://store/out")
