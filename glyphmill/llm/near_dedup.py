@@ -10,10 +10,11 @@ a Jaccard similarity of at least 0.75, and links join documents into components.
 3. Bands of registers are hashed; classes that agree in a whole band share a bucket. At the
    threshold, 32 bands of 4 registers miss a pair with a chance below 1 in 100,000.
 4. Classes that share too few shingles with any other class to have a link are set aside.
-5. In each bucket one class, then more as needed, is compared with all others: first both
-   similarity and sizes are estimated jointly by likelihood from the registers, then the link is
-   confirmed on the full sets. A bucket is done when all pairs between different components
-   have been compared. A large group of copies thus costs a few comparisons per member.
+5. In each bucket one class is compared with all others: first both similarity and sizes are
+   estimated jointly by likelihood from the registers, then the link is confirmed on the full
+   sets. After a few such turns most of a group is one component. Classes still outside it are
+   compared with all others of their buckets, in blocks. A group of copies thus costs a few
+   comparisons per member, and only members without a link cost more.
 
 Defined results: a document without words or text is linked with nothing; one without an id is
 kept and has no component; rows that repeat an id are judged by their texts.
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glyphmill.llm.common import batch, chunks, stored, table, text_key
@@ -40,6 +41,10 @@ STEP = 1.02
 OFFSET = 200
 #: Pairs estimated below this similarity are not looked at; five deviations under 0.75.
 LEAST_ESTIMATE = 0.55
+#: So many times, one class of each group is compared with all others, before the rest is compared in blocks.
+CENTRE_TURNS = 3
+#: Most sets, and about the most shingles, on either side of a block.
+BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 18
 
 _FACTORS = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -163,6 +168,46 @@ def linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return mates.join(shared, "class").where(F.col("shared") * (100 + percent) >= percent * (F.col("size") + other)).select("class", "size", "shared")
 
 
+def compared(waiting: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links (a, b) between different components among ``waiting`` (main, class, label, size, shared).
+
+    Under each ``main`` component, the classes outside it are compared with all others. Both sides
+    are dealt into blocks of bounded size; a task gets one block of each and returns only links,
+    so that no table of pairs is made. The comparisons still grow with the product of both sides.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        main, names, labels, asks = (np.array(rows.column(c).to_pylist(), object) for c in ("main", "class", "label", "asks"))
+        sketch = np.frombuffer(b"".join(rows.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+        full = [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
+        size, shared = (rows.column(c).to_numpy() for c in ("size", "shared"))
+        asks, found = asks.astype(bool), []
+        for k in np.flatnonzero(asks):
+            once = (labels == main) | (names > names[k])  # of two classes outside, one asks
+            enough = (100 + percent) * np.minimum(shared, shared[k]) >= percent * (size + size[k])
+            mates = np.flatnonzero(~asks & (labels != labels[k]) & once & enough)
+            if len(mates):
+                mates = mates[estimates(sketch[[k]], sketch[mates], size[[k]], size[mates]) >= LEAST_ESTIMATE]
+            if len(mates):
+                values = np.concatenate([full[m] for m in mates])
+                same = full[k][np.minimum(np.searchsorted(full[k], values), len(full[k]) - 1)] == values
+                both = np.add.reduceat(same.astype(np.int64), np.cumsum([0, *(len(full[m]) for m in mates[:-1])]))
+                found += [(names[k], names[m]) for m in mates[100 * both >= percent * (size[k] + size[mates] - both)]]
+        return pa.table({side: pa.array([pair[n] for pair in found], pa.binary()) for n, side in enumerate("ab")})
+
+    def blocks(rows: str) -> Column:
+        return F.ceil(F.greatest(F.sum(F.expr(f"if({rows}, size, 0)")) / BLOCK_SHINGLES, F.count_if(F.expr(rows)) / BLOCK_SETS, F.lit(1))).cast("int")
+
+    waiting = waiting.select("main", "class", "label", "size", "shared").distinct()
+    counts = waiting.groupBy("main").agg(blocks("label != main").alias("asking"), blocks("true").alias("asked"))
+    rows = waiting.join(counts, "main").join(sets.select("class", "registers", "shingles"), "class")
+    every = "explode(sequence(0, {} - 1))"
+    own = "cast(pmod(xxhash64(class), {}) as int)"
+    asking = rows.where("label != main").withColumn("asks", F.lit(True)).withColumn("i", F.expr(own.format("asking"))).withColumn("j", F.expr(every.format("asked")))
+    asked = rows.withColumn("asks", F.lit(False)).withColumn("j", F.expr(own.format("asked"))).withColumn("i", F.expr(every.format("asking")))
+    return asking.unionByName(asked).groupBy("main", "i", "j").applyInArrow(run, "a binary, b binary")
+
+
 def links(members: DataFrame, able: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(class, label) of all linked classes, from the buckets they share (``members``: bucket, class).
 
@@ -171,22 +216,24 @@ def links(members: DataFrame, able: DataFrame, sets: DataFrame, percent: int) ->
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("mates"))
     degree = members.join(sizes, "bucket").groupBy("class").agg(F.sum("mates").alias("degree"), F.collect_list("bucket").alias("buckets"))
-    members = stored(members.join(able, "class").join(degree.select("class", "buckets"), "class"), "members")
-    state = stored(degree.select("class", "degree", F.col("class").alias("label"), F.lit(1).cast("long").alias("together"), F.lit(False).alias("served")), "classes")
-    found, turn = None, 0
-    while True:
+    members = stored(members.join(able, "class").join(degree, "class"), "members")
+    state = degree.select("class", F.col("class").alias("label"), F.lit(1).cast("long").alias("together"), F.lit(False).alias("served"))
+    found = None
+    for turn in range(CENTRE_TURNS + 1):
         rows = stored(members.join(state, "class"), "members")
-        split = rows.where("not served").groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(F.struct("together", "label")).alias("main")).where("low != high").select("bucket", "main.label")
+        split = rows.where("not served").groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(F.struct("together", "label")).alias("main")).where("low != high").select("bucket", F.col("main.label").alias("main"))
+        waiting = stored(rows.where("not served").join(split, "bucket"), "waiting")
+        if turn and waiting.isEmpty():
+            break
+        if turn == CENTRE_TURNS:
+            found = found.unionByName(stored(compared(waiting, sets, percent), "links"))
+            break
+        # One centre for a group: only classes that come first in all their buckets serve. The
+        # largest component of a bucket need not.
+        outside = waiting.where("label != main") if turn else waiting
         order = Window.partitionBy("bucket").orderBy(F.desc("degree"), "class")
-        centres = 16 ** max(0, turn - 2)
-        waiting = stored(rows.where("not served").join(split.withColumnRenamed("label", "main"), "bucket").select("bucket", "class", "degree", "label", "main"), "waiting")
-        outside = waiting.where("label != main") if turn else waiting  # the largest component of a bucket need not serve
-        first = outside.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres).groupBy("class").agg(F.count("*").alias("firsts"))
-        if centres == 1:  # only classes that come first in all their buckets, so that a group gets one centre
-            first = first.join(outside.groupBy("class").agg(F.count("*").alias("buckets")), "class").where("firsts = buckets")
-        serving = stored(first.select("class"), "centres")
-        if serving.isEmpty():
-            return state.where("together > 1").select("class", "label")
+        first = outside.withColumn("first", F.row_number().over(order) == 1).groupBy("class").agg(F.every("first").alias("first"))
+        serving = stored(first.where("first").select("class"), "centres")
         ahead = rows.join(serving, "class").select("bucket", F.col("class").alias("a"), F.col("label").alias("label_a"), F.col("size").alias("size_a"), F.col("shared").alias("shared_a"), F.col("buckets").alias("buckets_a"))
         mates = rows.select("bucket", F.col("class").alias("b"), "label", "size", "shared", "buckets")
         enough = (100 + percent) * F.least("shared", "shared_a") >= percent * (F.col("size") + F.col("size_a"))
@@ -196,11 +243,11 @@ def links(members: DataFrame, able: DataFrame, sets: DataFrame, percent: int) ->
         found = new if found is None else found.unionByName(new)
         tied = components(found).withColumnRenamed("node", "class")
         together = tied.groupBy("label").agg(F.count("*").alias("together"))
-        known = state.select("class", "degree", "served").join(tied.join(together, "label"), "class", "left").join(serving.withColumn("now", F.lit(True)), "class", "left")
+        known = state.select("class", "served").join(tied.join(together, "label"), "class", "left").join(serving.withColumn("now", F.lit(True)), "class", "left")
         state = stored(known.select(
-            "class", "degree", F.coalesce("label", "class").alias("label"), F.coalesce("together", F.lit(1).cast("long")).alias("together"), (F.col("served") | F.coalesce("now", F.lit(False))).alias("served"),
+            "class", F.coalesce("label", "class").alias("label"), F.coalesce("together", F.lit(1).cast("long")).alias("together"), (F.col("served") | F.coalesce("now", F.lit(False))).alias("served"),
         ), "classes")
-        turn += 1
+    return components(found).withColumnRenamed("node", "class")
 
 
 def groups(documents: DataFrame, percent: int = 75) -> DataFrame:

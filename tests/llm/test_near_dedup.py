@@ -72,3 +72,18 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 130)] + [(50, k) for k in range(1, 40)] + [(7, 7)]
     got = {r.node: r.label for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 100 for i in range(100, 131)}, **{k: 1 for k in (50, *range(1, 40))}}
+
+
+def test_blocks_find_every_link_outside_the_main_component(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 7)
+    chance = np.random.default_rng(4)
+    pool = chance.integers(0, 1 << 63, 400).astype(np.uint64)
+    kept = [np.sort(chance.choice(pool, 300 + 4 * (k % 24), replace=False)) for k in range(48)]
+    names, sketch = [bytes([k]) for k in range(48)], near_dedup.registers(kept)
+    label = [names[0] if k < 20 else names[k] for k in range(48)]  # the first 20 are one component
+    sets = spark.createDataFrame([(n, r.tobytes(), s.tobytes()) for n, r, s in zip(names, sketch, kept)], "class binary, registers binary, shingles binary")
+    waiting = spark.createDataFrame([(names[0], n, lab, float(len(s)), len(s)) for n, lab, s in zip(names, label, kept)], "main binary, class binary, label binary, size double, shared long")
+    got = [frozenset((bytes(r.a), bytes(r.b))) for r in near_dedup.compared(waiting, sets, 75).collect()]
+    both = [(i, j, len(np.intersect1d(kept[i], kept[j]))) for i in range(48) for j in range(i) if label[i] != label[j]]
+    truth = {frozenset((names[i], names[j])) for i, j, n in both if 100 * n >= 75 * (len(kept[i]) + len(kept[j]) - n)}
+    assert 0 < len(truth) < len(both) and set(got) == truth and len(got) == len(truth)
