@@ -81,37 +81,14 @@ def image_sets(grid: DataFrame) -> DataFrame:
     return grid.select("icon_set", "image_id").distinct()
 
 
-def set_fill_summary(grid: DataFrame, report: DataFrame, masks: DataFrame) -> DataFrame:
-    """Per exact icon set: images, invalid images and pixel-class sums of valid images."""
-    sets = image_sets(grid)
-    flags = sets.join(report.select("image_id", "valid"), "image_id")
-    images = flags.groupBy("icon_set").agg(
-        F.count(F.lit(1)).alias("images"),
-        F.count_if(~F.col("valid")).alias("invalid_images"),
-    )
-    sums = (
-        sets.join(masks, "image_id")
-        .groupBy(sets["icon_set"])
-        .agg(
-            *[
-                F.sum(c).alias(n)
-                for c, n in [
-                    ("pixels", "pixels"),
-                    ("outside_pixels", "outside"),
-                    ("enclosed", "enclosed"),
-                    ("faint", "faint"),
-                    ("outline", "outline"),
-                    ("opaque", "opaque"),
-                ]
-            ]
-        )
-    )
+def set_fill_summary(grid: DataFrame, masks: DataFrame) -> DataFrame:
+    """Per exact icon set: images, invalid images (those without a mask) and pixel-class sums."""
     totals = ["pixels", "outside", "enclosed", "faint", "outline", "opaque"]
-    return images.join(sums, images["icon_set"].eqNullSafe(sums["icon_set"]), "left").select(
-        images["icon_set"],
-        F.col("images").cast("long"),
-        F.col("invalid_images").cast("long"),
-        *[F.coalesce(sums[c], F.lit(0)).cast("long").alias(c) for c in totals],
+    classes = pixel_class_totals(masks).select("image_id", *totals)
+    return image_sets(grid).join(classes, "image_id", "left").groupBy("icon_set").agg(
+        F.count(F.lit(1)).alias("images"),
+        F.count_if(F.col("pixels").isNull()).alias("invalid_images"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in totals],
     )
 
 

@@ -14,8 +14,9 @@ only cost iterations over a small array.
 
 Everything per image (counts, mask words, bitmaps, previews) is derived from that
 one-row-per-image table. Only the per-pixel outputs join it back to the pixel
-rows on ``image_id``; both sides keep the grid's hash partitioning, so that join
-adds no exchange.
+rows on ``image_id``.
+
+A delivered grid is checked and packed in the same pass (:func:`delivered_masks`).
 """
 
 from __future__ import annotations
@@ -80,19 +81,89 @@ def fill_outside(packed: DataFrame) -> DataFrame:
     return packed.withColumn("outside", F.expr(bits.fixpoint(seeds, "free", "zero")))
 
 
-def image_masks(pixels: DataFrame, valid: DataFrame | None = None) -> DataFrame:
+def checked_images(grid: DataFrame) -> DataFrame:
+    """As :func:`packed_images`, for the valid images of a delivered grid, from one scan.
+
+    Exact copies are allowed; an image is valid if each position is otherwise held by one
+    row with alpha in 0..255, no row lies outside the grid and all rows give one size.
+    For each of the eight bits of alpha, one word marks the pixels where it is 1 and one
+    those where it is 0. A pixel in both was delivered with different values. A pixel
+    delivered under two icon sets shows when the words of both sets are merged.
+    """
+    usable = "coalesce(x >= 0 AND x < width AND y >= 0 AND y < height AND alpha BETWEEN 0 AND 255, false)"
+    pixels = grid.select(
+        "image_id",
+        "icon_set",
+        "width",
+        "height",
+        F.expr(f"if({usable}, {bits.word_index()}, -1L)").alias("i"),
+        F.expr(f"if({usable}, {bits.bit_of()}, 0L)").alias("bit"),
+        F.expr(f"if({usable}, CAST(alpha AS INT), 0)").alias("alpha"),
+    )
+    marks = [
+        F.expr(f"bit_or(if((alpha & {1 << k}) {test} 0, bit, 0L))").alias(f"{name}{k}")
+        for k in range(8)
+        for name, test in (("one", "!="), ("zero", "="))
+    ]
+    delivered = pixels.groupBy("image_id", "icon_set", "width", "height", "i").agg(
+        *marks, F.expr(f"bit_or(if(alpha >= {OUTLINE_ALPHA}, bit, 0L))").alias("strong")
+    )
+    clash = " | ".join(f"(one{k} & zero{k})" for k in range(8))
+    words = delivered.select(
+        "image_id",
+        "icon_set",
+        "width",
+        "height",
+        "i",
+        F.expr("one0 | zero0").alias("held"),
+        F.expr(" & ".join(f"zero{k}" for k in range(8))).alias("free"),
+        "strong",
+        F.expr(f"i >= 0 AND ({clash}) = 0").alias("good"),
+    )
+    merged = words.groupBy("image_id", "width", "height", "i").agg(
+        F.min("icon_set").alias("icon_set"),
+        F.expr("bit_or(free)").alias("free"),
+        F.expr("bit_or(strong)").alias("strong"),
+        F.expr("bit_count(bit_or(held))").alias("held"),
+        F.expr("every(good) AND sum(bit_count(held)) = bit_count(bit_or(held))").alias("good"),
+    )
+    images = merged.groupBy("image_id").agg(
+        F.min("icon_set").alias("icon_set"),
+        F.min("width").alias("width"),
+        F.min("height").alias("height"),
+        F.expr("every(good) AND min(width) = max(width) AND min(height) = max(height)").alias("good"),
+        F.sum("held").alias("held"),
+        F.expr(_word_array("free")).alias("free"),
+        F.expr(_word_array("strong")).alias("strong"),
+        F.expr("sum(bit_count(free))").alias("zero"),
+        F.expr("sum(bit_count(strong))").alias("outline"),
+    )
+    pixels_of_image = F.col("width").cast("long") * F.col("height").cast("long")
+    return (
+        images.withColumn("pixels", pixels_of_image)
+        .where(F.col("good") & (F.col("held") == F.col("pixels")))
+        .withColumn("faint", F.col("pixels") - F.col("zero") - F.col("outline"))
+        .drop("good", "held")
+    )
+
+
+def delivered_masks(grid: DataFrame) -> DataFrame:
+    """:func:`image_masks` of the valid images of a delivered grid."""
+    return _masks(checked_images(grid))
+
+
+def image_masks(pixels: DataFrame) -> DataFrame:
     """Per image: word arrays ``free``, ``strong``, ``outside`` and the class counts.
 
-    ``pixels`` is a dense grid per image (copies allowed). With ``valid`` (a table
-    of ``image_id``), only those images are kept, before the fill runs: this is how
-    the raw delivered grid is masked without first gathering its rows per image.
+    ``pixels`` is a dense grid per image (copies allowed).
 
     Columns: image_id, icon_set, width, height, free, strong, outside, pixels,
     outside_pixels, enclosed, faint, outline, opaque.
     """
-    packed = packed_images(pixels)
-    if valid is not None:
-        packed = packed.join(valid.select("image_id"), "image_id")
+    return _masks(packed_images(pixels))
+
+
+def _masks(packed: DataFrame) -> DataFrame:
     filled = fill_outside(packed)
     outside_pixels = F.expr("aggregate(outside, 0L, (a, w) -> a + bit_count(w))")
     return filled.select(
@@ -122,6 +193,11 @@ def outside_mask(pixels: DataFrame, masks: DataFrame | None = None) -> DataFrame
     )
 
 
-def enclosed_pixels(masked: DataFrame) -> DataFrame:
-    """The holes: alpha-0 pixels that the border fill does not reach."""
-    return masked.filter((F.col("alpha") == 0) & ~F.col("outside")).select("image_id", "x", "y")
+def enclosed_pixels(masks: DataFrame) -> DataFrame:
+    """The holes: alpha-0 pixels that the border fill does not reach, from the words of each image."""
+    x, y = "CAST(p % width AS INT)", "CAST(p DIV width AS INT)"
+    hole = f"{bits.test_bit('free', x, y)} AND NOT {bits.test_bit('outside', x, y)}"
+    holes = masks.where("enclosed > 0").select(
+        "image_id", "width", F.explode(F.expr(f"filter(sequence(0, width * height - 1), p -> {hole})")).alias("p")
+    )
+    return holes.select("image_id", F.expr(x).alias("x"), F.expr(y).alias("y"))

@@ -31,9 +31,14 @@ def _usable(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _masks(spark: SparkSession, folder: str) -> DataFrame:
-    """Masks of the valid images, packed from the raw grid (see ``image_masks``)."""
-    grid = _grid(spark, folder)
-    return mask.image_masks(grid, validate.valid_images(validate.grid_report(grid)))
+    """Masks of the valid images, checked and packed in one scan of the grid."""
+    return mask.delivered_masks(_grid(spark, folder))
+
+
+def _masked(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct pixel rows of the valid images, with ``outside``."""
+    rows = validate.distinct_grid_rows(_grid(spark, folder)).drop("copies")
+    return mask.outside_mask(rows, _masks(spark, folder))
 
 
 def _variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,27 +67,25 @@ def quarantine_alpha_grid(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def outside_mask(spark: SparkSession, folder: str) -> DataFrame:
-    usable = _usable(spark, folder)
-    return mask.outside_mask(usable).select("image_id", "width", "height", "x", "y", "alpha", "outside")
+    return _masked(spark, folder).select("image_id", "width", "height", "x", "y", "alpha", "outside")
 
 
 def enclosed_pixels(spark: SparkSession, folder: str) -> DataFrame:
-    return mask.enclosed_pixels(mask.outside_mask(_usable(spark, folder)))
+    return mask.enclosed_pixels(_masks(spark, folder))
 
 
 def expand_variants(spark: SparkSession, folder: str) -> DataFrame:
-    masked = mask.outside_mask(_usable(spark, folder))
-    return paint.expand_variants(masked, _variants(spark, folder))
+    return paint.expand_variants(_masked(spark, folder), _variants(spark, folder))
 
 
 def classify_pixels(spark: SparkSession, folder: str) -> DataFrame:
-    masked = mask.outside_mask(_usable(spark, folder))
-    return paint.classify_pixels(masked, _variants(spark, folder))
+    return paint.classify_pixels(_masked(spark, folder), _variants(spark, folder))
 
 
 def hotspot_pixels(spark: SparkSession, folder: str) -> DataFrame:
-    masked = mask.outside_mask(_usable(spark, folder))
-    return paint.hotspot_pixels(masked, _variants(spark, folder))
+    x, y = counts.HOTSPOT
+    spots = _grid(spark, folder).where((F.col("x") == x) & (F.col("y") == y)).distinct()
+    return paint.hotspot_pixels(mask.outside_mask(spots, _masks(spark, folder)), _variants(spark, folder))
 
 
 def opaque_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,9 +113,7 @@ def alpha_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def set_fill_summary(spark: SparkSession, folder: str) -> DataFrame:
-    grid = _grid(spark, folder)
-    report = validate.grid_report(grid)
-    return counts.set_fill_summary(grid, report, mask.image_masks(grid, validate.valid_images(report)))
+    return counts.set_fill_summary(_grid(spark, folder), _masks(spark, folder))
 
 
 def opaque_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +179,3 @@ def asset_size_check(spark: SparkSession, folder: str, out_dir: str | None = Non
     out_dir = out_dir or scratch_path(spark, f"grid-assets-{uuid.uuid4().hex}")
     written = write_asset_files(grid_assets(spark, folder), out_dir)
     return check_assets(spark, out_dir, written)
-
-
-def with_icon_set(df: DataFrame) -> DataFrame:
-    return df if "icon_set" in df.columns else df.withColumn("icon_set", F.lit(None).cast("string"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from glyphmill.operators import counts, mask, validate
+from glyphmill.operators import counts, mask
 from glyphmill.sources import files
 from rasters import hand_grid
 
@@ -18,7 +18,7 @@ def test_far_out_rows_spoil_only_their_image(spark):
     grid = hand_grid(spark).filter("image_id IN ('ring', 'dot', 'nested')")
     far = spark.createDataFrame([("dot", "hand", 130, 5, 3, 2_000_000_000, 0), ("nested", "hand", 2_147_483_647, 2_147_483_647, 7, 2_147_483_646, 0)], "image_id string, icon_set string, width int, height int, x int, y int, alpha int")
     grid = grid.unionByName(far.withColumn("alpha", F.col("alpha").cast("smallint")))
-    masks = mask.image_masks(grid, validate.valid_images(validate.grid_report(grid)))
+    masks = mask.delivered_masks(grid)
     assert [(r.image_id, r.opaque) for r in masks.collect()] == [("ring", 256)]
 
 

@@ -1,9 +1,12 @@
 """Outside fill, classification and counts on hand-worked rasters."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from glyphmill.operators import counts, mask, paint, validate
+from glyphmill.plans import grid as grid_jobs
 from rasters import CASES, VARIANTS_SQL, hand_grid
 
 
@@ -107,14 +110,14 @@ def test_grid_plans_pre_aggregate_before_every_shuffle(spark):
     # hash aggregate has already reduced.
     grid = hand_grid(spark)
     report = validate.grid_report(grid)
-    masks = mask.image_masks(grid, validate.valid_images(report))
+    masks = mask.delivered_masks(grid)
     for df in (report, masks):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "REPARTITION_BY_COL" not in plan
         lines = plan.splitlines()
         for n, line in enumerate(lines):
             if "SortAggregate" in line:
-                below = next(x for x in lines[n + 1 :] if "Sort" not in x and "Exchange" not in x)
+                below = next(x for x in lines[n + 1 :] if not any(step in x for step in ("Sort", "Exchange", "Project")))
                 assert "HashAggregate" in below, below
             if "Exchange hashpartitioning" in line:
                 below = lines[n + 1] if n + 1 < len(lines) else ""
@@ -124,8 +127,41 @@ def test_grid_plans_pre_aggregate_before_every_shuffle(spark):
 def test_masks_from_raw_grid_match_masks_from_usable_rows(spark, masks):
     grid = hand_grid(spark)
     noisy = grid.unionByName(grid).unionByName(grid.filter(F.col("image_id") == "ring"))
-    raw = mask.image_masks(noisy, validate.valid_images(validate.grid_report(noisy)))
+    raw = mask.delivered_masks(noisy)
     cols = ["image_id", "icon_set", "width", "height", "outside", "pixels", "enclosed", "faint", "outline", "opaque"]
     want = {r["image_id"]: tuple(r[c] if not isinstance(r[c], list) else tuple(r[c]) for c in cols) for r in masks.collect()}
     got = {r["image_id"]: tuple(r[c] if not isinstance(r[c], list) else tuple(r[c]) for c in cols) for r in raw.collect()}
     assert got == want
+
+
+def test_masks_keep_the_images_that_the_report_calls_valid(spark):
+    ring = hand_grid(spark).filter("image_id = 'ring'")
+    spot = "x = 3 AND y = 4"
+
+    def other(name, column, value):  # the same pixel once more, with another value
+        return ring.unionByName(ring.where(spot).withColumn(column, F.expr(value))).withColumn("image_id", F.lit(name))
+
+    faults = [
+        other("alpha", "alpha", "cast(7 as smallint)"),
+        other("set", "icon_set", "'another'"),
+        other("no set", "icon_set", "cast(null as string)"),
+        other("size", "width", "33"),
+        other("null", "alpha", "cast(null as smallint)"),
+        other("range", "alpha", "cast(256 as smallint)"),
+        other("stray", "x", "-1"),
+        other("set and gap", "icon_set", "'another'").where("NOT (x = 5 AND y = 4)"),
+        ring.where(f"NOT ({spot})").withColumn("image_id", F.lit("gap")),
+        ring.withColumn("icon_set", F.expr("if(x < 9, 'a', 'b')")).withColumn("image_id", F.lit("two sets")),
+    ]
+    grid = ring
+    for fault in faults:
+        grid = grid.unionByName(fault)
+    valid = {r.image_id for r in validate.valid_images(validate.grid_report(grid)).collect()}
+    masks = {r.image_id: (r.opaque, r.icon_set) for r in mask.delivered_masks(grid).collect()}
+    assert set(masks) == valid == {"ring", "two sets"}
+    assert masks["two sets"] == (256, "a")
+
+
+def test_counts_scan_the_grid_once(spark, data_dir):
+    plan = grid_jobs.opaque_counts(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[image_id", plan)) == 1
