@@ -163,6 +163,23 @@ def image_masks(pixels: DataFrame) -> DataFrame:
     return _masks(packed_images(pixels))
 
 
+def word_masks(images: DataFrame) -> DataFrame:
+    """:func:`image_masks` of images that already carry their ``free`` and ``strong`` words."""
+    count = "aggregate({}, 0L, (a, w) -> a + bit_count(w))"
+    packed = images.select(
+        "image_id",
+        F.lit(None).cast("string").alias("icon_set"),
+        "width",
+        "height",
+        "free",
+        "strong",
+        F.expr(count.format("free")).alias("zero"),
+        F.expr(count.format("strong")).alias("outline"),
+        F.expr("CAST(width AS BIGINT) * height").alias("pixels"),
+    )
+    return _masks(packed.withColumn("faint", F.col("pixels") - F.col("zero") - F.col("outline")))
+
+
 def _masks(packed: DataFrame) -> DataFrame:
     filled = fill_outside(packed)
     outside_pixels = F.expr("aggregate(outside, 0L, (a, w) -> a + bit_count(w))")

@@ -1,4 +1,4 @@
-"""Lanczos resampling of alpha grids to the cursor size, as Spark joins.
+"""Lanczos resampling of decoded images to the cursor size, one image at a time.
 
 Each pass is a weighted sum: output ``i`` = sum over source ``j`` of
 ``w(j) * value(j)``, with ``w = L(t)`` normalised to sum 1 over the in-range
@@ -7,112 +7,72 @@ Each pass is a weighted sum: output ``i`` = sum over source ``j`` of
 The horizontal pass runs first, then the vertical one; each rounds half away
 from zero and clamps to 0..255. The aspect ratio is not kept.
 
-Plan. The weights form a small table derived with Spark from the distinct source
-lengths: about ``6 * length`` rows per length, so it grows with the largest image
-side and never with the number of images. Each pass joins the pixel rows with it
-and sums per output pixel. The images are hash-partitioned by ``image_id`` once
-before their pixels are exploded, so both grouped sums run without a further
-exchange; the weight side is broadcast when adaptive execution measures it as
-small, and joined by sort-merge otherwise.
+Both passes are matrix products inside an Arrow batch. An image stays one row, so
+nothing is shuffled; the row also gets the bit words that the fill works on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphmill.operators.mask import OUTLINE_ALPHA
+
 SIZE = 32
 LOBES = 3
 
 
-def lanczos_weights(lengths: DataFrame, size: int = SIZE) -> DataFrame:
-    """``length, i, j, w``: normalised weights from each source length to ``size``."""
-    s = F.col("length") / F.lit(size)
-    scale = F.greatest(s, F.lit(1.0))
-    centre = (F.col("i") + 0.5) * s
-    taps = lengths.select(
-        "length", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("i")
-    ).select(
-        "length",
-        "i",
-        F.explode(
-            F.sequence(
-                F.greatest(F.floor(centre - LOBES * scale), F.lit(0)).cast("int"),
-                F.least(F.ceil(centre + LOBES * scale), F.col("length") - 1).cast("int"),
-            )
-        ).alias("j"),
-    )
-    t = (F.col("j") + 0.5 - (F.col("i") + 0.5) * (F.col("length") / F.lit(size))) / F.greatest(
-        F.col("length") / F.lit(size), F.lit(1.0)
-    )
-
-    def sinc(v):
-        return F.when(v == 0, F.lit(1.0)).otherwise(F.sin(F.lit(3.141592653589793) * v) / (F.lit(3.141592653589793) * v))
-
-    raw = taps.withColumn("t", t).withColumn(
-        "l", F.when(F.abs(F.col("t")) < LOBES, sinc(F.col("t")) * sinc(F.col("t") / LOBES)).otherwise(F.lit(0.0))
-    )
-    total = F.sum("l").over(Window.partitionBy("length", "i"))
-    return raw.select("length", "i", "j", (F.col("l") / total).alias("w"))
+@lru_cache(maxsize=256)
+def lanczos_weights(length: int) -> np.ndarray:
+    """One row of normalised weights over ``length`` source pixels per output pixel."""
+    s = length / SIZE
+    t = (np.arange(length) + 0.5 - (np.arange(SIZE)[:, None] + 0.5) * s) / max(1.0, s)
+    weights = np.where(np.abs(t) < LOBES, np.sinc(t) * np.sinc(t / LOBES), 0.0)
+    return weights / weights.sum(1, keepdims=True)
 
 
-def _round_clamp(v):
-    return F.least(F.greatest(F.round(v, 0), F.lit(0.0)), F.lit(255.0)).cast("smallint")
+def resized(alpha: np.ndarray) -> np.ndarray:
+    """``alpha`` (height x width) at the cursor size; unchanged if it has that size."""
+    height, width = alpha.shape
+    if (height, width) == (SIZE, SIZE):
+        return alpha
+    across = np.clip(np.floor(alpha @ lanczos_weights(width).T + 0.5), 0, 255)
+    return np.clip(np.floor(lanczos_weights(height) @ across + 0.5), 0, 255).astype(np.uint8)
 
 
-def resize_alpha(pixels: DataFrame, size: int = SIZE, images: DataFrame | None = None) -> DataFrame:
-    """Resample alpha grids (``image_id, width, height, x, y, alpha``) to ``size`` square.
+def cursor_images(decoded: DataFrame) -> DataFrame:
+    """One row per decoded image: its alpha bytes at the cursor size, and their bit words.
 
-    Grids already of that size pass through unchanged. ``pixels`` should be hash
-    partitioned by ``image_id`` (see :func:`partition_images`). ``images``, one row
-    per image with ``width`` and ``height``, is where the source lengths of the
-    weight table are taken from; without it they come from the pixel rows.
+    Columns: image_id, width, height, alpha (binary, top row first), free and strong (one
+    word per row; see :mod:`glyphmill.operators.mask`).
     """
-    same = pixels.filter((F.col("width") == size) & (F.col("height") == size))
-    other = pixels.filter((F.col("width") != size) | (F.col("height") != size))
-    sizes = other if images is None else images.filter((F.col("width") != size) | (F.col("height") != size))
-    lengths = (
-        sizes.select(F.col("width").alias("length"))
-        .union(sizes.select(F.col("height").alias("length")))
-        .distinct()
+    place = np.left_shift(np.int64(1), np.arange(SIZE, dtype=np.int64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            found, free, strong = [], [], []
+            for width, height, data in zip(*(rows.column(c) for c in ("width", "height", "rgba"))):
+                pixels = np.frombuffer(data.as_buffer(), np.uint8)
+                alpha = resized(pixels[3::4].reshape(height.as_py(), width.as_py()))
+                found.append(alpha.tobytes())
+                free.append((alpha == 0) @ place)
+                strong.append((alpha >= OUTLINE_ALPHA) @ place)
+            words = pa.list_(pa.int64())
+            columns = [rows.column("image_id"), pa.array(found, pa.binary()), pa.array(free, words), pa.array(strong, words)]
+            yield pa.RecordBatch.from_arrays(columns, ["image_id", "alpha", "free", "strong"])
+
+    images = decoded.select("image_id", "width", "height", "rgba").mapInArrow(
+        run, "image_id string, alpha binary, free array<bigint>, strong array<bigint>"
     )
-    weights = lanczos_weights(lengths, size)
-    wx = weights.select(F.col("length").alias("width"), F.col("j").alias("x"), F.col("i").alias("ox"), F.col("w").alias("wx"))
-    wy = weights.select(F.col("length").alias("height"), F.col("j").alias("y"), F.col("i").alias("oy"), F.col("w").alias("wy"))
-    across = (
-        other.join(wx, ["width", "x"])
-        .groupBy("image_id", "width", "height", "ox", "y")
-        .agg(_round_clamp(F.sum(F.col("wx") * F.col("alpha"))).alias("alpha"))
-    )
-    down = (
-        across.join(wy, ["height", "y"])
-        .groupBy("image_id", "ox", "oy")
-        .agg(_round_clamp(F.sum(F.col("wy") * F.col("alpha"))).alias("alpha"))
-    )
-    resized = down.select(
-        "image_id",
-        F.lit(size).alias("width"),
-        F.lit(size).alias("height"),
-        F.col("ox").cast("int").alias("x"),
-        F.col("oy").cast("int").alias("y"),
-        "alpha",
-    )
-    return same.select("image_id", "width", "height", "x", "y", "alpha").unionByName(resized)
+    return images.select("image_id", F.lit(SIZE).alias("width"), F.lit(SIZE).alias("height"), "alpha", "free", "strong")
 
 
-def partition_images(images: DataFrame) -> DataFrame:
-    """Hash-partition decoded images by ``image_id`` before their pixels are exploded."""
-    return images.repartition("image_id")
-
-
-def grid_to_rgba(grid: DataFrame) -> DataFrame:
-    """``image_id, width, height, rgba`` from an alpha grid; R, G and B are written 0."""
-    cells = F.array_sort(F.collect_list(F.struct("y", "x", "alpha")))
-    return grid.groupBy("image_id", "width", "height").agg(cells.alias("cells")).select(
-        "image_id",
-        "width",
-        "height",
-        F.unhex(F.expr("concat_ws('', transform(cells, c -> concat('000000', lpad(hex(c.alpha), 2, '0'))))")).alias(
-            "rgba"
-        ),
-    )
+def alpha_to_rgba(images: DataFrame) -> DataFrame:
+    """``image_id, width, height, rgba`` from alpha bytes; R, G and B are written 0."""
+    rgba = F.unhex(F.regexp_replace(F.hex("alpha"), "(..)", "000000$1"))
+    return images.select("image_id", "width", "height", rgba.alias("rgba"))

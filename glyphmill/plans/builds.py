@@ -38,10 +38,17 @@ def persist(df: DataFrame, name: str) -> DataFrame:
 
 
 def cursor_grid(decoded: DataFrame) -> DataFrame:
-    """A 32 x 32 alpha grid (``image_id, icon_set, width, height, x, y, alpha``) per image."""
-    images = resize.partition_images(decoded.select("image_id", "width", "height", "rgba"))
-    grid = resize.resize_alpha(rgba.alpha_pixels(images), images=decoded.select("width", "height"))
-    return grid.withColumn("icon_set", F.lit(None).cast("string"))
+    """A 32 x 32 alpha grid (``image_id, width, height, x, y, alpha``) per decoded image."""
+    cells = resize.cursor_images(decoded).select(
+        "image_id", "width", "height", "alpha", F.explode(F.expr("sequence(0, width * height - 1)")).alias("p")
+    )
+    x, y = F.expr("CAST(p % width AS INT)").alias("x"), F.expr("CAST(p DIV width AS INT)").alias("y")
+    return cells.select("image_id", "width", "height", x, y, rgba.byte_at("alpha", "p").alias("alpha"))
+
+
+def cursor_masks(decoded: DataFrame) -> DataFrame:
+    """The mask table of decoded images, with no pixel rows in between."""
+    return mask.word_masks(resize.cursor_images(decoded))
 
 
 def cursor_assets(masks: DataFrame, variants: DataFrame) -> DataFrame:
@@ -66,7 +73,7 @@ def decodable_images(images: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def build_from_decoded(decoded: DataFrame, variants: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(assets, masks)`` for decoded RGBA images."""
-    masks = mask.image_masks(cursor_grid(decoded))
+    masks = cursor_masks(decoded)
     return cursor_assets(masks, variants), masks
 
 
@@ -108,20 +115,20 @@ def _quarantined_build(spark, folder, images, out_dir=None, quarantine_dir=None)
 
 def export_cursor_containers(spark: SparkSession, folder: str) -> DataFrame:
     good, _ = decodable_images(listing_images(spark, folder))
-    masks = mask.image_masks(cursor_grid(good))
+    masks = cursor_masks(good)
     return encode.encode_containers(encode.encode_bitmaps(masks, tables.style_variants(spark, folder)))
 
 
 def export_preview_pngs(spark: SparkSession, folder: str) -> DataFrame:
     good, _ = decodable_images(listing_images(spark, folder))
-    masks = mask.image_masks(cursor_grid(good))
+    masks = cursor_masks(good)
     return encode.render_previews(masks, tables.style_variants(spark, folder))
 
 
 def opaque_report(spark: SparkSession, folder: str) -> DataFrame:
     """The tool's report line per decodable file and style."""
     good, _ = decodable_images(listing_images(spark, folder))
-    masks = mask.image_masks(cursor_grid(good))
+    masks = cursor_masks(good)
     return counts.opaque_counts(masks, tables.style_variants(spark, folder))
 
 
@@ -172,7 +179,7 @@ def resize_images(spark: SparkSession, folder: str) -> DataFrame:
         "image_id", "width", "height", "rgba"
     )
     other = ok.filter((F.col("width") != resize.SIZE) | (F.col("height") != resize.SIZE))
-    resized = resize.grid_to_rgba(cursor_grid(other))
+    resized = resize.alpha_to_rgba(resize.cursor_images(other))
     return same.unionByName(resized)
 
 

@@ -94,7 +94,7 @@ def start_opaque_report(
         images = files.select_images(batch, "*.png", LANDING_ROOT)
         good, bad = builds.decodable_images(images)
         bad.write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
-        masks = mask.image_masks(builds.cursor_grid(good))
+        masks = builds.cursor_masks(good)
         report = counts.opaque_counts(masks, variants)
         report.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
 

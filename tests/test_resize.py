@@ -3,11 +3,10 @@
 import math
 
 import numpy as np
-from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from glyphmill.operators import resize
-
-SCHEMA = "image_id string, width int, height int, x int, y int, alpha smallint"
+from glyphmill.operators import mask, resize
+from glyphmill.plans import builds
 
 
 def weights(length, size=32):
@@ -31,9 +30,10 @@ def numpy_resize(a):
     return np.clip(np.floor(weights(h) @ across + 0.5), 0, 255)
 
 
-def grid_rows(name, a):
-    h, w = a.shape
-    return [Row(image_id=name, width=w, height=h, x=x, y=y, alpha=int(a[y, x])) for y in range(h) for x in range(w)]
+def decoded_row(name, a):
+    rgba = np.full((*a.shape, 4), 50, np.uint8)
+    rgba[..., 3] = a
+    return name, a.shape[1], a.shape[0], rgba.tobytes()
 
 
 def test_resize_rules(spark):
@@ -48,8 +48,9 @@ def test_resize_rules(spark):
         "edge": edge,
         "noise": rng.integers(0, 256, size=(24, 40)),
     }
-    rows = [r for name, a in cases.items() for r in grid_rows(name, a)]
-    df = resize.resize_alpha(spark.createDataFrame(rows, SCHEMA))
+    rows = [decoded_row(name, a) for name, a in cases.items()]
+    decoded = spark.createDataFrame(rows, "image_id string, width int, height int, rgba binary")
+    df = builds.cursor_grid(decoded).cache()
     got = {}
     for r in df.collect():
         assert (r["width"], r["height"]) == (32, 32)
@@ -58,3 +59,11 @@ def test_resize_rules(spark):
     assert np.all(got["c16"] == 77) and np.all(got["c64"] == 200) and np.all(got["c64x16"] == 9)
     for name in ("edge", "noise"):
         assert np.max(np.abs(got[name] - numpy_resize(cases[name]))) <= 1
+
+    columns = ["image_id", "width", "height", "free", "strong", "outside", "enclosed", "faint", "outline", "opaque"]
+    from_rows = mask.image_masks(df.withColumn("icon_set", F.lit(None).cast("string")))
+    assert sorted(builds.cursor_masks(decoded).select(columns).collect()) == sorted(from_rows.select(columns).collect())
+    assert "Exchange" not in builds.cursor_masks(decoded)._jdf.queryExecution().executedPlan().toString()
+    for r in resize.alpha_to_rgba(resize.cursor_images(decoded)).collect():
+        pixels = np.frombuffer(r["rgba"], np.uint8).reshape(32, 32, 4)
+        assert np.array_equal(pixels[..., 3], got[r["image_id"]]) and not pixels[..., :3].any()
