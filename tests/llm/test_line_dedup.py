@@ -41,3 +41,42 @@ def test_equals_brute_force(spark):
 
 def test_no_documents(spark):
     assert line_dedup.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_passages_go_on_any_number_of_lines(spark):
+    # made-up texts
+    long, other = (" ".join(f"{word}{i}" for i in range(20)) for word in ("a", "b"))
+    half, rest = (" ".join(f"{word}{i}" for i in range(8)) for word in ("c", "d"))
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E14)))
+    texts = [
+        (f"{long}\nshort\n{half}\n{rest}\n{unspaced}", None),
+        (long, ""),
+        (f"new\n{long}\nshort", "new"),
+        (f"{half}\n{rest}", ""),
+        (f"{rest}\n{half}", f"{rest}\n{half}"),
+        ("short", "short"),
+        (f"short\n{other}", f"short\n{other}"),
+        (f"{other}\n{unspaced}\nshort", "short"),
+    ]
+    documents = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    got = [r.text for r in line_dedup.without_repeats(documents).orderBy("doc_id").collect()]
+    assert got == [text if kept is None else kept for text, kept in texts]
+
+
+def test_both_measures_equal_brute_force(spark):
+    chance = random.Random(3)
+    own = [" ".join(chance.choices("abcdefgh", k=k)) for k in (0, 1, 2, 3, 5, 7, 9, 12) for _ in range(2)]
+    texts = ["\n".join(chance.choices(own, k=chance.randint(1, 6))) for _ in range(120)]
+    seen, expected = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                window = tuple(lines[start:end])
+                if len(window) >= 4 or sum(len(line.split()) for line in window) >= 10:
+                    gone.update(range(start, end) if window in seen else ())
+                    seen.add(window)
+        expected.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = line_dedup.without_repeats(documents, 4, 10).orderBy("doc_id").collect()
+    assert [r.text for r in got] == expected
