@@ -37,6 +37,16 @@ def persist(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def with_files(assets: DataFrame, out_dir: str | None) -> DataFrame:
+    """``assets`` as stored rows, each also written to its own file below ``out_dir``.
+
+    Without ``out_dir`` the files go to a fresh folder of the checkpoint area.
+    """
+    assets = persist(assets, "assets")
+    write_assets(assets, out_dir or scratch_path(assets.sparkSession, f"asset-files-{uuid.uuid4().hex}"))
+    return assets
+
+
 def cursor_grid(decoded: DataFrame) -> DataFrame:
     """A 32 x 32 alpha grid (``image_id, width, height, x, y, alpha``) per decoded image."""
     cells = resize.cursor_images(decoded).select(
@@ -97,32 +107,35 @@ def build_cursor_assets(spark: SparkSession, folder: str, out_dir: str | None =
 def build_cursor_assets_quarantined(
     spark: SparkSession, folder: str, out_dir: str | None = None, quarantine_dir: str | None = None
 ) -> DataFrame:
-    """As :func:`build_cursor_assets`, but undecodable files are set aside with a reason."""
+    """As :func:`build_cursor_assets`, but undecodable files are set aside with a reason.
+
+    Writes the assets below ``out_dir`` (a fresh folder of the checkpoint area when not given).
+    """
     images = listing_images(spark, folder)
-    return _quarantined_build(spark, folder, images, out_dir, quarantine_dir)
+    return with_files(_quarantined_build(spark, folder, images, quarantine_dir), out_dir)
 
 
-def _quarantined_build(spark, folder, images, out_dir=None, quarantine_dir=None) -> DataFrame:
+def _quarantined_build(spark, folder, images, quarantine_dir=None) -> DataFrame:
     good, bad = decodable_images(images)
     quarantine_dir = quarantine_dir or scratch_path(spark, "quarantine")
     bad.write.mode("overwrite").parquet(quarantine_dir)
     assets, _ = build_from_decoded(good, tables.style_variants(spark, folder))
-    assets = persist(assets, "assets")
-    if out_dir is not None:
-        write_assets(assets, out_dir)
     return assets
 
 
-def export_cursor_containers(spark: SparkSession, folder: str) -> DataFrame:
+def export_cursor_containers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The .cur and .ico of every decodable file and style, as rows and as files below ``out_dir``."""
     good, _ = decodable_images(listing_images(spark, folder))
     masks = cursor_masks(good)
-    return encode.encode_containers(encode.encode_bitmaps(masks, tables.style_variants(spark, folder)))
+    containers = encode.encode_containers(encode.encode_bitmaps(masks, tables.style_variants(spark, folder)))
+    return with_files(containers, out_dir)
 
 
-def export_preview_pngs(spark: SparkSession, folder: str) -> DataFrame:
+def export_preview_pngs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The preview PNG of every decodable file and style, as rows and as files below ``out_dir``."""
     good, _ = decodable_images(listing_images(spark, folder))
     masks = cursor_masks(good)
-    return encode.render_previews(masks, tables.style_variants(spark, folder))
+    return with_files(encode.render_previews(masks, tables.style_variants(spark, folder)), out_dir)
 
 
 def opaque_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,11 +146,10 @@ def opaque_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_alpha_grid(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Decode and resize every selected file into a dense 32 x 32 alpha table."""
+    """Decode and resize every selected file into a dense 32 x 32 alpha table, stored in the checkpoint area."""
     good, bad = decodable_images(listing_images(spark, folder))
     bad.write.mode("overwrite").parquet(quarantine_dir or scratch_path(spark, "ingest-quarantine"))
-    grid = cursor_grid(good)
-    return grid.select("image_id", "width", "height", "x", "y", "alpha")
+    return persist(cursor_grid(good), "ingested-alpha-grid")
 
 
 def scan_images(spark: SparkSession, folder: str, glob: str = "*.png") -> DataFrame:
@@ -184,15 +196,15 @@ def resize_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_cursor_assets_from_rgba(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Cursors, icons and previews for every ``ok`` image of the decoded RGBA feed."""
+    """Cursors, icons and previews for every ``ok`` image of the decoded RGBA feed.
+
+    Writes the assets below ``out_dir`` (a fresh folder of the checkpoint area when not given).
+    """
     feed = tables.rgba_images(spark, folder)
     set_aside_dir = scratch_path(spark, "rgba-set-aside")
     rgba.set_aside(feed).write.mode("overwrite").parquet(set_aside_dir)
     assets, _ = build_from_decoded(rgba.ok_images(feed), tables.style_variants(spark, folder))
-    assets = persist(assets, "assets")
-    if out_dir is not None:
-        write_assets(assets, out_dir)
-    return assets
+    return with_files(assets, out_dir)
 
 
 def incremental_asset_rebuild(
@@ -206,7 +218,7 @@ def incremental_asset_rebuild(
     """
     listing = tables.artwork_files(spark, folder).filter(F.col("modified_at") > F.to_timestamp(F.lit(cutoff)))
     images = files.select_images(listing, "*.png", tables.LANDING_ROOT)
-    rebuilt = _quarantined_build(spark, folder, images, None, quarantine_dir)
+    rebuilt = persist(_quarantined_build(spark, folder, images, quarantine_dir), "assets")
     merged = upsert_assets(spark, table_dir, rebuilt)
     return merged[0]
 
