@@ -30,6 +30,8 @@ from glyphmill.llm.tokens import encoder, tokenizer_json
 
 #: Compressed bytes after which a shard ends.
 SHARD_BYTES = 1 << 18
+#: The smallest dictionary, in bytes, that zstandard trains.
+LEAST_DICTIONARY = 256
 SHARD = "part int, shard int, before long, dictionary string, doc_ids array<long>, offsets array<long>, tokens array<long>, frames binary"
 
 
@@ -52,7 +54,10 @@ class Format:
 
 
 def trained(documents: DataFrame, definition: str, end_id: int, most_texts: int = 1500, size: int = 1 << 16) -> Format:
-    """A format whose dictionary comes from at most ``most_texts`` texts, those with the smallest hash."""
+    """A format whose dictionary comes from at most ``most_texts`` texts, those with the smallest hash.
+
+    The dictionary has up to ``size`` bytes, and a twentieth of the sample where that is less.
+    """
     plain = Format(definition, end_id, b"")
     kind = plain.kind
 
@@ -62,9 +67,11 @@ def trained(documents: DataFrame, definition: str, end_id: int, most_texts: int
 
     picked = documents.where("text != ''").select("text").orderBy(F.xxhash64("text"), "text").limit(most_texts)
     samples = [r for r in picked.mapInArrow(run, "ids binary").toArrow()["ids"].to_pylist() if r]
-    if len(samples) < 50 or sum(map(len, samples)) < 20 * size:  # too little to learn from
+    size = max(LEAST_DICTIONARY, min(size, sum(map(len, samples)) // 20))
+    try:
+        return Format(definition, end_id, zstandard.train_dictionary(size, samples).as_bytes())
+    except zstandard.ZstdError:  # too few samples to learn from
         return plain
-    return Format(definition, end_id, zstandard.train_dictionary(size, samples).as_bytes())
 
 
 def encoded(documents: DataFrame, form: Format) -> DataFrame:

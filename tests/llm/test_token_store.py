@@ -39,3 +39,15 @@ def test_few_or_no_documents(spark):
         form = store.trained(documents, definition, 0)
         got = store.decoded(store.placed(stored(store.encoded(documents, form), "t")), form).collect()
         assert [(r.doc_id, r.start, r.n_tokens) for r in got] == [(None, 0, 1)] * len(rows)
+
+
+def test_short_documents_share_a_dictionary(spark):
+    words = "the quick brown fox jumps over a lazy dog near some old river bank".split()
+    texts = [" ".join(words[(i * k) % len(words)] for k in range(1, 12)) + f" {i}" for i in range(300)]  # made-up texts
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    definition = tokenizer_json("byte_bpe_50k.json")
+    form = store.trained(documents, definition, 0)
+    assert form.dictionary
+    size = lambda form: sum(len(r.frames) for r in store.encoded(documents, form).collect())
+    assert size(form) < size(store.Format(definition, 0, b""))
+    assert not store.trained(documents.limit(1), definition, 0).dictionary
