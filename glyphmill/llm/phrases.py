@@ -34,13 +34,13 @@ from glyphmill.llm.words import BYTES, mixed, run_hashes
 
 LONGEST = 4
 #: Texts are counted in groups of about this many bytes.
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 20
 #: Most ranks sent to the tasks at once, at 16 bytes each.
 MOST_RANKS = 1 << 21
 #: A tile holds the pairs of this many ranks with as many others.
 TILE = 1 << 10
 #: Addresses that a task holds before it counts them.
-HELD = 1 << 22
+HELD = 1 << 20
 
 SPACE, END = 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -59,13 +59,16 @@ class Words:
     pieces: np.ndarray
     keys: np.ndarray
 
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The key of each word's run of ``length`` words, and whether the run stays in one piece."""
-        keys, whole = self.keys, np.ones(len(self.keys), bool)
-        for k in range(1, length):
+    def runs(self, length: int) -> np.ndarray:
+        """The key of each word's run of ``length`` words, whether or not it stays in one piece."""
+        keys = self.keys
+        for _ in range(1, length):
             keys = longer(keys[:-1], keys[1:])
-            whole = self.pieces[: len(keys)] == self.pieces[k:]
-        return keys, whole[: len(keys)]
+        return keys
+
+    def whole(self, length: int) -> np.ndarray:
+        """Whether each word's run of ``length`` words stays in one piece."""
+        return self.pieces[: max(0, len(self.pieces) - length + 1)] == self.pieces[length - 1 :]
 
 
 def longer(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -163,7 +166,7 @@ def pair_counts(documents: DataFrame, runs: DataFrame, length: int, least: int)
     schema = pa.schema([("left", pa.int64()), ("right", pa.int64()), ("n", pa.int64())])
     context = documents.sparkSession.sparkContext
     highest = runs.agg(F.max("rank")).first()[0]
-    blocks = [context.broadcast(rank_block(runs, first)) for first in range(0, (-1 if highest is None else highest) + 1, MOST_RANKS)]
+    blocks = [context.broadcast(rank_block(runs, first)) for first in range(0, (highest or 0) + 1, MOST_RANKS)]
 
     def counted(one, other):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,14 +175,11 @@ def pair_counts(documents: DataFrame, runs: DataFrame, length: int, least: int)
                 langs = rows.column("lang").to_pylist()
                 for first, texts in chunks(rows.column("text").to_pylist(), TEXT_BYTES):
                     words = words_of(texts, langs[first : first + len(texts)])
-                    keys, _ = words.runs(length)
-                    _, whole = words.runs(length + 1)
-                    if not len(whole):
-                        continue
+                    keys = words.runs(length)
                     left = rank_of(keys, one.value)
                     right = left if one is other else rank_of(keys, other.value)
                     left, right = left[:-1], right[1:]
-                    both = whole & (left >= 0) & (right >= 0)
+                    both = words.whole(length + 1) & (left >= 0) & (right >= 0)
                     held.append((left[both], right[both]))
                     size += len(held[-1][0])
                     if size >= HELD:
@@ -190,10 +190,7 @@ def pair_counts(documents: DataFrame, runs: DataFrame, length: int, least: int)
 
         return texts_with_language(documents).mapInArrow(run, "left long, right long, n long")
 
-    found = documents.sparkSession.createDataFrame([], "left long, right long, n long")
-    for one in blocks:
-        for other in blocks:
-            found = found.unionByName(counted(one, other))
+    found = reduce(DataFrame.unionByName, [counted(one, other) for one in blocks for other in blocks])
     return found.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
