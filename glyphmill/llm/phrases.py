@@ -40,7 +40,7 @@ MOST_RANKS = 1 << 21
 #: A tile holds the pairs of this many ranks with as many others.
 TILE = 1 << 10
 #: Addresses that a task holds before it counts them.
-HELD = 1 << 20
+HELD = 1 << 19
 
 SPACE, END = 1, 2
 KINDS = np.zeros(256, np.uint8)
