@@ -49,14 +49,14 @@ BLOCK_SETS, BLOCK_SHINGLES = 256, 1 << 18
 _FACTORS = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
-    """Each text's distinct shingle hashes, ascending; fewer than five words are one shingle."""
+def shingle_sets(texts: list[bytes], width: int = SHINGLE) -> list[np.ndarray]:
+    """Each text's distinct shingle hashes, ascending; fewer words than ``width`` are one shingle."""
     words, bounds = word_hashes(texts, lower=True)
-    starts, hashes = window_hashes(words, bounds, SHINGLE)
+    starts, hashes = window_hashes(words, bounds, width)
     cuts = np.searchsorted(starts, bounds)
     sets = [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]
     sizes = np.diff(bounds)
-    short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE))
+    short = np.flatnonzero((sizes > 0) & (sizes < width))
     for k, value in zip(short, run_hashes(words, bounds[short], bounds[short + 1])):
         sets[k] = np.array([value])
     return sets
