@@ -69,18 +69,26 @@ def outlines(documents: DataFrame) -> DataFrame:
     return texts_of(documents).mapInArrow(run, "doc_id long, text_hash long, n_shingles long, tested long, class binary")
 
 
+POSTINGS = "shingle long, holder long, others array<long>"
+
+
 def postings(names: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each distinct shingle of ``sets``, with the names of the sets that hold it."""
+    """One row for each distinct shingle of ``sets``: the first set that holds it, and the others if any."""
     shingles = np.concatenate([*sets, np.zeros(0, np.uint64)])
     owners = np.repeat(names, [len(s) for s in sets])
     order = np.lexsort((owners, shingles))
     shingles, owners = shingles[order], owners[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
-    shingles, owners = shingles[new], owners[new]
-    first = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1]))) if len(shingles) else np.zeros(0, np.int64)
-    holders = pa.ListArray.from_arrays(pa.array(np.append(first, len(shingles)), pa.int32()), pa.array(owners))
-    return pa.RecordBatch.from_arrays([pa.array(shingles[first].view(np.int64)), holders], ["shingle", "holders"])
+    first, new = np.ones(len(order), bool), np.ones(len(order), bool)
+    first[1:] = shingles[1:] != shingles[:-1]
+    new[1:] = first[1:] | (owners[1:] != owners[:-1])
+    more = np.concatenate(([0], np.cumsum(new & ~first)))[np.append(np.flatnonzero(first), len(order))]
+    single = pa.array(more[1:] == more[:-1])
+    others = pa.ListArray.from_arrays(pa.array(more, pa.int32()), pa.array(owners[new & ~first]), mask=single)
+    return pa.RecordBatch.from_arrays([pa.array(shingles[first].view(np.int64)), pa.array(owners[first]), others], ["shingle", "holder", "others"])
+
+
+def holders() -> Column:
+    return F.explode(F.expr("concat(array(holder), coalesce(others, array()))"))
 
 
 def tested_repeats(documents: DataFrame) -> DataFrame:
@@ -91,10 +99,11 @@ def tested_repeats(documents: DataFrame) -> DataFrame:
             sets = [s[: np.searchsorted(s, TESTED)] for _, texts in chunks(rows.column("text").to_pylist()) for s in shingle_sets(texts, SHINGLE)]
             yield postings(rows.column("text_hash").to_numpy(), sets)
 
-    found = texts_of(documents).where("doc_id is not null").mapInArrow(run, "shingle long, holders array<long>")
+    found = texts_of(documents).where("doc_id is not null").mapInArrow(run, POSTINGS)
     own = Window.partitionBy("shingle")
-    ends = found.select("holders", F.min(F.array_min("holders")).over(own).alias("low"), F.max(F.array_max("holders")).over(own).alias("high"))
-    return ends.where("low != high").select(F.explode("holders").alias("text_hash")).groupBy("text_hash").agg(F.count("*").alias("repeats"))
+    highest = F.coalesce(F.array_max("others"), "holder")
+    ends = found.select("holder", "others", F.min("holder").over(own).alias("low"), F.max(highest).over(own).alias("high"))
+    return ends.where("low != high").select(holders().alias("text_hash")).groupBy("text_hash").agg(F.count("*").alias("repeats"))
 
 
 def may_miss(size: Column, percent: int) -> Column:
@@ -125,9 +134,9 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
         for rows in batches:
             yield postings(rows.column("id").to_numpy(), [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()])
 
-    found = sets.select("id", "shingles").mapInArrow(run, "shingle long, holders array<long>")
-    times = F.sum(F.size("holders")).over(Window.partitionBy("shingle"))
-    held = found.withColumn("times", times).where("times > 1").select(F.explode("holders").alias("id"), F.struct("times", "shingle").alias("place"))
+    found = sets.select("id", "shingles").mapInArrow(run, POSTINGS)
+    times = F.sum(1 + F.coalesce(F.array_size("others"), F.lit(0))).over(Window.partitionBy("shingle"))
+    held = found.withColumn("times", times).where("times > 1").select(holders().alias("id"), F.struct("times", "shingle").alias("place"))
     ordered = held.groupBy("id").agg(F.array_sort(F.collect_list("place")).alias("places"))
     rows = sets.select("id", "size").join(ordered, "id").withColumn("shared", F.size("places").cast("long"))
     left = (may_miss(F.col("size"), percent) + 1 - (F.col("size") - F.col("shared"))).cast("int")
