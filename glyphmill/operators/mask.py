@@ -81,9 +81,11 @@ def fill_outside(packed: DataFrame) -> DataFrame:
     return packed.withColumn("outside", F.expr(bits.fixpoint(seeds, "free", "zero")))
 
 
-def checked_images(grid: DataFrame) -> DataFrame:
+def checked_images(grid: DataFrame, planes: bool = False) -> DataFrame:
     """As :func:`packed_images`, for the valid images of a delivered grid, from one scan.
 
+    With ``planes``, the word arrays ``plane0`` to ``plane7`` hold the bits of each pixel's alpha.
+
     Exact copies are allowed; an image is valid if each position is otherwise held by one
     row with alpha in 0..255, no row lies outside the grid and all rows give one size.
     For each of the eight bits of alpha, one word marks the pixels where it is 1 and one
@@ -108,6 +110,7 @@ def checked_images(grid: DataFrame) -> DataFrame:
     delivered = pixels.groupBy("image_id", "icon_set", "width", "height", "i").agg(
         *marks, F.expr(f"bit_or(if(alpha >= {OUTLINE_ALPHA}, bit, 0L))").alias("strong")
     )
+    ones = [f"one{k}" for k in range(8)] if planes else []
     clash = " | ".join(f"(one{k} & zero{k})" for k in range(8))
     words = delivered.select(
         "image_id",
@@ -118,12 +121,14 @@ def checked_images(grid: DataFrame) -> DataFrame:
         F.expr("one0 | zero0").alias("held"),
         F.expr(" & ".join(f"zero{k}" for k in range(8))).alias("free"),
         "strong",
+        *ones,
         F.expr(f"i >= 0 AND ({clash}) = 0").alias("good"),
     )
     merged = words.groupBy("image_id", "width", "height", "i").agg(
         F.min("icon_set").alias("icon_set"),
         F.expr("bit_or(free)").alias("free"),
         F.expr("bit_or(strong)").alias("strong"),
+        *[F.expr(f"bit_or({one})").alias(one) for one in ones],
         F.expr("bit_count(bit_or(held))").alias("held"),
         F.expr("every(good) AND sum(bit_count(held)) = bit_count(bit_or(held))").alias("good"),
     )
@@ -135,6 +140,7 @@ def checked_images(grid: DataFrame) -> DataFrame:
         F.sum("held").alias("held"),
         F.expr(_word_array("free")).alias("free"),
         F.expr(_word_array("strong")).alias("strong"),
+        *[F.expr(_word_array(one)).alias(f"plane{k}") for k, one in enumerate(ones)],
         F.expr("sum(bit_count(free))").alias("zero"),
         F.expr("sum(bit_count(strong))").alias("outline"),
     )

@@ -13,7 +13,7 @@ nothing is shuffled; the row also gets the bit words that the fill works on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphmill.functions.bits import WORD_BITS
 from glyphmill.operators.mask import OUTLINE_ALPHA
 
 SIZE = 32
@@ -51,24 +52,43 @@ def cursor_images(decoded: DataFrame) -> DataFrame:
     Columns: image_id, width, height, alpha (binary, top row first), free and strong (one
     word per row; see :mod:`glyphmill.operators.mask`).
     """
+
+    def alpha(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for width, height, data in zip(*(rows.column(c) for c in ("width", "height", "rgba"))):
+            yield np.frombuffer(data.as_buffer(), np.uint8)[3::4].reshape(height.as_py(), width.as_py())
+
+    return _at_cursor_size(decoded.select("image_id", "width", "height", "rgba"), alpha)
+
+
+def delivered_cursor_images(checked: DataFrame) -> DataFrame:
+    """As :func:`cursor_images`, for the valid images of a delivered grid with their alpha planes."""
+    planes = [f"plane{k}" for k in range(8)]
+
+    def alpha(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for width, height, *words in zip(*(rows.column(c) for c in ("width", "height", *planes))):
+            bits = np.array([w.values.to_numpy() for w in words])[:, :, None] >> np.arange(WORD_BITS) & 1
+            pixels = bits.reshape(8, height.as_py(), -1)[:, :, : width.as_py()]
+            yield np.tensordot(1 << np.arange(8), pixels, 1).astype(np.uint8)
+
+    return _at_cursor_size(checked.select("image_id", "width", "height", *planes), alpha)
+
+
+def _at_cursor_size(images: DataFrame, alpha: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> DataFrame:
     place = np.left_shift(np.int64(1), np.arange(SIZE, dtype=np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            found, free, strong = [], [], []
-            for width, height, data in zip(*(rows.column(c) for c in ("width", "height", "rgba"))):
-                pixels = np.frombuffer(data.as_buffer(), np.uint8)
-                alpha = resized(pixels[3::4].reshape(height.as_py(), width.as_py()))
-                found.append(alpha.tobytes())
-                free.append((alpha == 0) @ place)
-                strong.append((alpha >= OUTLINE_ALPHA) @ place)
+            found = [resized(pixels) for pixels in alpha(rows)]
             words = pa.list_(pa.int64())
-            columns = [rows.column("image_id"), pa.array(found, pa.binary()), pa.array(free, words), pa.array(strong, words)]
+            columns = [
+                rows.column("image_id"),
+                pa.array([a.tobytes() for a in found], pa.binary()),
+                pa.array([(a == 0) @ place for a in found], words),
+                pa.array([(a >= OUTLINE_ALPHA) @ place for a in found], words),
+            ]
             yield pa.RecordBatch.from_arrays(columns, ["image_id", "alpha", "free", "strong"])
 
-    images = decoded.select("image_id", "width", "height", "rgba").mapInArrow(
-        run, "image_id string, alpha binary, free array<bigint>, strong array<bigint>"
-    )
+    images = images.mapInArrow(run, "image_id string, alpha binary, free array<bigint>, strong array<bigint>")
     return images.select("image_id", F.lit(SIZE).alias("width"), F.lit(SIZE).alias("height"), "alpha", "free", "strong")
 
 

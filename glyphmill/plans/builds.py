@@ -14,17 +14,14 @@ decoded rows.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.operators import counts, encode, mask, resize
 from glyphmill.operators.paint import with_variants
-from glyphmill.sources import files, rgba, tables
+from glyphmill.sources import files, rgba, tables, versions
 from glyphmill.sources.assets import write_assets
-from glyphmill.session import scratch_path
+from glyphmill.session import fresh_path
 
 ASSET_COLUMNS = ["image_id", "variant", "format", "file_name", "content"]
 
@@ -32,7 +29,7 @@ ASSET_COLUMNS = ["image_id", "variant", "format", "file_name", "content"]
 def persist(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh table in the shared checkpoint folder and read it back."""
     spark = df.sparkSession
-    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    path = fresh_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -43,7 +40,7 @@ def with_files(assets: DataFrame, out_dir: str | None) -> DataFrame:
     Without ``out_dir`` the files go to a fresh folder of the checkpoint area.
     """
     assets = persist(assets, "assets")
-    write_assets(assets, out_dir or scratch_path(assets.sparkSession, f"asset-files-{uuid.uuid4().hex}"))
+    write_assets(assets, out_dir or fresh_path(assets.sparkSession, "asset-files"))
     return assets
 
 
@@ -97,7 +94,7 @@ def build_cursor_assets(spark: SparkSession, folder: str, out_dir: str | None =
     decoded = persist(files.decode_images(images), "decoded")
     assets, masks = build_from_decoded(decoded, tables.style_variants(spark, folder))
     assets = persist(assets, "assets")
-    out_dir = out_dir or scratch_path(spark, "cursor-assets")
+    out_dir = out_dir or fresh_path(spark, "cursor-assets")
     write_assets(assets, out_dir)
     report = counts.opaque_counts(masks, tables.style_variants(spark, folder))
     report.select("summary").write.mode("overwrite").text(f"{out_dir}/_report")
@@ -115,9 +112,25 @@ def build_cursor_assets_quarantined(
     return with_files(_quarantined_build(spark, folder, images, quarantine_dir), out_dir)
 
 
+def build_assets_from_folder(
+    spark: SparkSession, root: str, variants: DataFrame, out_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """As :func:`build_cursor_assets_quarantined`, from the ``.png`` files below the folder ``root``.
+
+    The report lines go to ``out_dir/_report`` as text. ``root`` must be mounted by every executor.
+    """
+    good, bad = decodable_images(files.folder_images(spark, root))
+    bad.write.mode("overwrite").parquet(quarantine_dir or fresh_path(spark, "quarantine"))
+    assets, masks = build_from_decoded(good, variants)
+    out_dir = out_dir or fresh_path(spark, "asset-files")
+    assets = with_files(assets, out_dir)
+    counts.opaque_counts(masks, variants).select("summary").write.mode("overwrite").text(f"{out_dir}/_report")
+    return assets
+
+
 def _quarantined_build(spark, folder, images, quarantine_dir=None) -> DataFrame:
     good, bad = decodable_images(images)
-    quarantine_dir = quarantine_dir or scratch_path(spark, "quarantine")
+    quarantine_dir = quarantine_dir or fresh_path(spark, "quarantine")
     bad.write.mode("overwrite").parquet(quarantine_dir)
     assets, _ = build_from_decoded(good, tables.style_variants(spark, folder))
     return assets
@@ -148,7 +161,7 @@ def opaque_report(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_alpha_grid(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Decode and resize every selected file into a dense 32 x 32 alpha table, stored in the checkpoint area."""
     good, bad = decodable_images(listing_images(spark, folder))
-    bad.write.mode("overwrite").parquet(quarantine_dir or scratch_path(spark, "ingest-quarantine"))
+    bad.write.mode("overwrite").parquet(quarantine_dir or fresh_path(spark, "ingest-quarantine"))
     return persist(cursor_grid(good), "ingested-alpha-grid")
 
 
@@ -172,8 +185,12 @@ def decode_images(spark: SparkSession, folder: str) -> DataFrame:
     return files.decode_images(listing_images(spark, folder))
 
 
-def validate_rgba_images(spark: SparkSession, folder: str) -> DataFrame:
-    return rgba.feed_status(tables.rgba_images(spark, folder))
+def validate_rgba_images(spark: SparkSession, folder: str, set_aside_dir: str | None = None) -> DataFrame:
+    """The status of each image of the feed; rows of images that are not ``ok`` are stored apart."""
+    feed = tables.rgba_images(spark, folder)
+    status = persist(rgba.feed_status(feed), "rgba-status")
+    rgba.set_aside(feed, status).write.mode("overwrite").parquet(set_aside_dir or fresh_path(spark, "rgba-set-aside"))
+    return status
 
 
 def alpha_pixels(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,8 +218,7 @@ def build_cursor_assets_from_rgba(spark: SparkSession, folder: str, out_dir: str
     Writes the assets below ``out_dir`` (a fresh folder of the checkpoint area when not given).
     """
     feed = tables.rgba_images(spark, folder)
-    set_aside_dir = scratch_path(spark, "rgba-set-aside")
-    rgba.set_aside(feed).write.mode("overwrite").parquet(set_aside_dir)
+    rgba.set_aside(feed).write.parquet(fresh_path(spark, "rgba-set-aside"))
     assets, _ = build_from_decoded(rgba.ok_images(feed), tables.style_variants(spark, folder))
     return with_files(assets, out_dir)
 
@@ -225,11 +241,8 @@ def incremental_asset_rebuild(
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     """The newest committed version of the asset table, from its version log."""
-    try:
-        log = spark.read.parquet(f"{table_dir}/_log")
-    except AnalysisException:
-        return None
-    return log.agg(F.max("version")).first()[0]
+    log = f"{table_dir}/_log"
+    return spark.read.parquet(log).agg(F.max("version")).first()[0] if versions.exists(spark, log) else None
 
 
 def current_assets(spark: SparkSession, table_dir: str) -> DataFrame | None:

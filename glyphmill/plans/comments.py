@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.operators import deletion, orders
-from glyphmill.session import scratch_path
+from glyphmill.session import fresh_path
 from glyphmill.sources import tables, versions
 
 #: The stored tables that hold data of a page or its viewers.
@@ -47,7 +45,7 @@ def delete_page_data(spark: SparkSession, requests: DataFrame, folder: str, stor
         if requests.isEmpty():
             return answered
     target = versions.version_path(store, (version or 0) + 1)
-    work = scratch_path(spark, f"page-deletion-{uuid.uuid4().hex}")
+    work = fresh_path(spark, "page-deletion")
     deletion.judged(requests, now["connected_pages"]).write.parquet(f"{work}/judged")
     judged = spark.read.parquet(f"{work}/judged")
     granted = judged.where("granted")
@@ -74,7 +72,7 @@ def delete_page_data(spark: SparkSession, requests: DataFrame, folder: str, stor
 
 def page_data_deletion(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Answer all ``deletion_requests`` and delete what they cover, in a fresh store unless one is given."""
-    store = store or scratch_path(spark, f"page-data-{uuid.uuid4().hex}")
+    store = store or fresh_path(spark, "page-data")
     return delete_page_data(spark, tables.read_table(spark, folder, "deletion_requests"), folder, store)
 
 

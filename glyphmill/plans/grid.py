@@ -9,17 +9,15 @@ need no per-pixel rows read only the one-row-per-image mask table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.operators import counts, encode, mask, paint, regions, validate
+from glyphmill.operators import counts, encode, mask, paint, regions, sheets, validate
 from glyphmill.operators.groups import identical_cursor_groups as group_identical
 from glyphmill.sources import tables
 from glyphmill.sources.assets import check_assets
 from glyphmill.sources.assets import write_assets as write_asset_files
-from glyphmill.session import scratch_path
+from glyphmill.session import fresh_path
 
 
 def _grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +44,8 @@ def _variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_alpha_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivery checks per image and the ``valid`` flag used by every mask job."""
-    return validate.grid_report(_grid(spark, folder))
+    """Delivery checks per image; the rows of invalid images are stored apart from the usable grid."""
+    return quarantine_alpha_grid(spark, folder)
 
 
 def quarantine_alpha_grid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +55,7 @@ def quarantine_alpha_grid(spark: SparkSession, folder: str, out_dir: str | None
     rows. The grid is shuffled once: the report is written first and read back, then
     one job joins it to the distinct rows and writes both parts.
     """
-    out_dir = out_dir or scratch_path(spark, f"grid-split-{uuid.uuid4().hex}")
+    out_dir = out_dir or fresh_path(spark, "grid-split")
     grid = _grid(spark, folder)
     rows = validate.distinct_grid_rows(grid)
     validate.grid_report(grid, rows).write.mode("overwrite").parquet(f"{out_dir}/report")
@@ -153,6 +151,18 @@ def render_previews(spark: SparkSession, folder: str) -> DataFrame:
     return encode.render_previews(_masks(spark, folder), _variants(spark, folder))
 
 
+def background_preview_sheets(
+    spark: SparkSession, folder: str, out_dir: str | None = None, backgrounds=sheets.BACKGROUNDS
+) -> DataFrame:
+    """Every valid image in all styles on each background, as rows and as one file per image below ``out_dir``."""
+    path = fresh_path(spark, "sheets")
+    sheets.background_sheets(_masks(spark, folder), _variants(spark, folder), backgrounds).write.parquet(path)
+    found = spark.read.parquet(path)
+    files = found.select("image_id", F.lit("backgrounds.png").alias("file_name"), "content")
+    write_asset_files(files, out_dir or fresh_path(spark, "sheet-files"))
+    return found
+
+
 def grid_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Containers of every valid cursor-sized image plus previews of every valid image."""
     masks = _masks(spark, folder)
@@ -166,7 +176,7 @@ def grid_assets(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_assets(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every cursor, icon and preview to its own file; one row per written file."""
-    out_dir = out_dir or scratch_path(spark, "grid-assets")
+    out_dir = out_dir or fresh_path(spark, "grid-assets")
     return write_asset_files(grid_assets(spark, folder), out_dir)
 
 
@@ -176,6 +186,6 @@ def asset_size_check(spark: SparkSession, folder: str, out_dir: str | None = Non
     A fresh folder is used unless one is given, so files of earlier runs are not
     reported as unexpected. One row per file; ``problem`` is NULL when it is good.
     """
-    out_dir = out_dir or scratch_path(spark, f"grid-assets-{uuid.uuid4().hex}")
+    out_dir = out_dir or fresh_path(spark, "grid-assets")
     written = write_asset_files(grid_assets(spark, folder), out_dir)
     return check_assets(spark, out_dir, written)

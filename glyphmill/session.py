@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,6 +72,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return _local_path(sc.getCheckpointDir() or configured)
 
 
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """As :func:`scratch_path`, with a name that no other run or job uses."""
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder for a job's own files."""
     return os.path.join(checkpoint_dir(spark), name)

@@ -1,9 +1,7 @@
 """Artwork file sources: listing, header profile, copies and decoding.
 
 A listing has the columns of Spark's ``binaryFile`` source: ``path``,
-``modified_at``, ``length`` and ``content``. :func:`scan_landing` produces one from
-a folder; the other functions take any such DataFrame, so an existing listing
-table works the same way.
+``modified_at``, ``length`` and ``content``. :func:`folder_images` reads a folder of files instead.
 
 Header profiling and copy detection are plain SQL over the bytes. Only decoding
 runs Python (an Arrow batch UDF per file), and it runs after the file filter, so
@@ -12,8 +10,10 @@ pushdown and pruning still reach the scan.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glyphmill.functions import png
+from glyphmill.session import fresh_path
+from glyphmill.sources.assets import local_folder
 
-DECODED_TYPE = T.StructType(
-    [
-        T.StructField("width", T.IntegerType()),
-        T.StructField("height", T.IntegerType()),
-        T.StructField("rgba", T.BinaryType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
+DECODED_BYTES = 1 << 25
 PNG_SIGNATURE_HEX = "89504E470D0A1A0A"
 IHDR_PREFIX_HEX = "0000000D49484452"
 
@@ -70,21 +65,44 @@ def relative_id(path: Column, root: str) -> Column:
     return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
 
 
-def scan_landing(spark: SparkSession, root: str, glob: str = "*.png") -> DataFrame:
-    """Read the files below ``root`` whose base name matches ``glob``.
+def folder_images(spark: SparkSession, root: str, suffix: str = ".png") -> DataFrame:
+    """``image_id, content`` of every file below ``root`` whose name ends in ``suffix``, at any depth.
 
-    Spark's ``binaryFile`` source lists the folder recursively on the cluster and
-    applies ``pathGlobFilter`` to base names while listing.
+    ``image_id`` is the path below ``root``. Spark's own file source skips names that start with
+    ``.`` or ``_``; here they count like others. The folders of each depth are listed by the
+    tasks of one job, so a large tree is not listed on the driver. Links to folders are not followed.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-        .withColumnRenamed("modificationTime", "modified_at")
-    )
-    prefix = root if "://" in root else "file:" + root
-    return select_images(listing, glob, prefix)
+    root = local_folder(root)
+    listed = "name string, path binary, is_folder boolean"
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for folder in batch["path"]:
+                rows = []
+                with os.scandir(os.path.join(os.fsencode(root), folder)) as found:
+                    for entry in found:
+                        is_folder = entry.is_dir(follow_symlinks=False)
+                        if is_folder or (entry.name.endswith(suffix.encode()) and entry.is_file()):
+                            path = os.path.join(folder, entry.name)
+                            rows.append((path.decode("utf-8", "replace"), path, is_folder))
+                yield pd.DataFrame(rows, columns=["name", "path", "is_folder"])
+
+    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, path in zip(batch["name"], batch["path"]):
+                with open(os.path.join(os.fsencode(root), path), "rb") as fh:
+                    yield pd.DataFrame({"image_id": [name], "content": [fh.read()]})
+
+    folders = spark.createDataFrame([(bytearray(),)], "path binary")
+    levels = []
+    while not levels or not folders.isEmpty():
+        path = fresh_path(spark, "listed-files")
+        folders.mapInPandas(entries, listed).write.parquet(path)
+        level = spark.read.schema(listed).parquet(path)
+        levels.append(level.where("NOT is_folder").select("name", "path"))
+        folders = level.where("is_folder").select("path").repartition(spark.sparkContext.defaultParallelism)
+    found = reduce(DataFrame.unionByName, levels).repartition(spark.sparkContext.defaultParallelism * 4)
+    return found.mapInPandas(contents, "image_id string, content binary")
 
 
 def select_images(listing: DataFrame, glob: str = "*.png", root: str = "/landing/artwork/") -> DataFrame:
@@ -93,11 +111,6 @@ def select_images(listing: DataFrame, glob: str = "*.png", root: str = "/landing
     return matched.select(relative_id(F.col("path"), root).alias("image_id"), "content")
 
 
-def select_images_with_time(listing: DataFrame, glob: str = "*.png", root: str = "/landing/artwork/") -> DataFrame:
-    matched = listing.filter(base_name(F.col("path")).rlike(glob_regex(glob)))
-    return matched.select(relative_id(F.col("path"), root).alias("image_id"), "content", "modified_at")
-
-
 def png_headers(listing: DataFrame) -> DataFrame:
     """IHDR fields of every file that starts with a PNG signature and a whole IHDR chunk."""
     content = F.col("content")
@@ -147,21 +160,31 @@ def _decode_one(content) -> dict:
     return {"width": width, "height": height, "rgba": rgba, "reason": None}
 
 
-@F.pandas_udf(DECODED_TYPE)
-def decode_png(content: pd.Series) -> pd.DataFrame:
-    """Decode each file; undecodable files get NULL pixels and a ``reason``."""
-    return pd.DataFrame([_decode_one(c) for c in content], columns=["width", "height", "rgba", "reason"])
-
-
 @F.pandas_udf(T.StringType())
 def png_failure_reason(content: pd.Series) -> pd.Series:
     return pd.Series([png.failure_reason(c) for c in content], dtype="object")
 
 
 def decoded_files(images: DataFrame) -> DataFrame:
-    """``image_id, width, height, rgba, reason`` for every selected file."""
-    decoded = images.select("image_id", decode_png("content").alias("d"))
-    return decoded.select("image_id", "d.width", "d.height", "d.rgba", "d.reason")
+    """``image_id, width, height, rgba, reason`` for every selected file.
+
+    Undecodable files get NULL pixels and a ``reason``. Pixels take far more room than files, so
+    they leave the task in parts of about ``DECODED_BYTES``.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["image_id", "width", "height", "rgba", "reason"]
+        for batch in batches:
+            rows, size = [], 0
+            for image_id, content in zip(batch["image_id"], batch["content"]):
+                rows.append({"image_id": image_id, **_decode_one(content)})
+                size += len(rows[-1]["rgba"] or b"")
+                if size >= DECODED_BYTES:
+                    yield pd.DataFrame(rows, columns=columns).astype({"width": "Int32", "height": "Int32"})
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns).astype({"width": "Int32", "height": "Int32"})
+
+    return images.select("image_id", "content").mapInPandas(run, "image_id string, width int, height int, rgba binary, reason string")
 
 
 def decode_images(images: DataFrame) -> DataFrame:

@@ -17,18 +17,19 @@ def feed_status(feed: DataFrame) -> DataFrame:
     """One row per image_id: ``icon_set``, ``copies`` and ``status``.
 
     Rows are grouped by all columns first (grouping treats NULLs as equal), so an
-    image with more than one distinct row is a conflict; the binary buffer never
-    needs to be compared on its own.
+    image with more than one distinct row is a conflict. Buffers are compared by
+    length and digest, so they are not shuffled.
     """
-    distinct = feed.select(*FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    outline = feed.select(*FEED_COLUMNS[:-1], F.octet_length("rgba").alias("bytes"), F.sha2("rgba", 256).alias("digest"))
+    distinct = outline.groupBy(*outline.columns).agg(F.count(F.lit(1)).alias("n"))
     size = F.col("width").cast("long") * F.col("height").cast("long") * 4
     row_status = (
-        F.when(F.col("rgba").isNull(), F.lit("no_data"))
+        F.when(F.col("bytes").isNull(), F.lit("no_data"))
         .when((F.col("width") <= 0) | (F.col("height") <= 0), F.lit("empty"))
-        .when(F.octet_length("rgba") != size, F.lit("bad_length"))
+        .when(F.col("bytes") != size, F.lit("bad_length"))
         .otherwise(F.lit("ok"))
     )
-    per_row = distinct.select("image_id", "icon_set", "width", "height", "rgba", "n", row_status.alias("row_status"))
+    per_row = distinct.select("image_id", "icon_set", "n", row_status.alias("row_status"))
     per_image = per_row.groupBy("image_id").agg(
         F.sum("n").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
@@ -46,9 +47,9 @@ def ok_images(feed: DataFrame) -> DataFrame:
     return distinct.join(status, "image_id")
 
 
-def set_aside(feed: DataFrame) -> DataFrame:
+def set_aside(feed: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Feed rows of images whose status is not ``ok``, with that status."""
-    status = feed_status(feed).filter(F.col("status") != "ok").select("image_id", "status")
+    status = (feed_status(feed) if status is None else status).filter(F.col("status") != "ok").select("image_id", "status")
     return feed.select(*FEED_COLUMNS).join(status, "image_id")
 
 

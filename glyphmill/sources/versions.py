@@ -19,6 +19,11 @@ def _path(spark: SparkSession, path: str):
     return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, folder = _path(spark, path)
+    return files.exists(folder)
+
+
 def published(spark: SparkSession, store: str) -> list[int]:
     """The numbers of all published versions, ascending."""
     files, folder = _path(spark, f"{store}/published")
