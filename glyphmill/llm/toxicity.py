@@ -1,7 +1,7 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-The features of a text are the distinct runs of 3 to 5 bytes in it, hashed to a fixed number
-of buckets. Each is scaled by its naive Bayes log-count ratio: how much more common it is in
+The features of a text are the distinct runs of 4, 6 and 8 bytes in it, hashed to a fixed number
+of buckets; the longer ones reach past common word beginnings in any language. Each is scaled by its naive Bayes log-count ratio: how much more common it is in
 toxic texts than in others. A logistic regression over the scaled features gives the score.
 
 Defined results: a null or empty text scores the share of toxic texts seen in training;
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from glyphmill.llm.common import batch, labelled_sample, table
 
-SIZES = (3, 4, 5)
-BUCKETS = 1 << 18
+SIZES = (4, 6, 8)
+BUCKET_BITS = 20
+BUCKETS = 1 << BUCKET_BITS
 #: Buckets with a log-count ratio nearer to 0 hardly tell the classes apart and get no weight.
 LEAST_RATIO = 0.7
 
@@ -39,34 +40,37 @@ class Toxicity:
 def ngrams(text: bytes) -> np.ndarray:
     """The distinct buckets of the text's byte n-grams, lower-cased in A-Z, in ascending order."""
     data = np.frombuffer(b" " + text.lower() + b" ", np.uint8).astype(np.uint64)
-    found = np.zeros(BUCKETS, bool)
-    for size in SIZES:
-        if len(data) >= size:
-            value = np.zeros(len(data) - size + 1, np.uint64)
-            for k in range(size):
-                value = (value << np.uint64(8)) | data[k : k + len(value)]
-            found[(value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 18)] = True
-    return np.flatnonzero(found)
+    value, found = data, [np.zeros(0, np.uint64)]
+    for size in range(2, min(max(SIZES), len(data)) + 1):
+        value = (value[:-1] << np.uint64(8)) | data[size - 1 :]
+        if size in SIZES:
+            found.append((value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS))
+    return np.unique(np.concatenate(found)).astype(np.int32)
 
 
-def train(documents: DataFrame, labels: DataFrame, most_texts: int = 4000, ridge: float = 1e-4, steps: int = 150) -> Toxicity:
+def train(documents: DataFrame, labels: DataFrame, most_texts: int = 4000, ridge: float = 1e-2, steps: int = 80) -> Toxicity:
     """A classifier from ``documents`` with a ``toxic`` label (1 or 0) that is not held out.
 
     At most ``most_texts`` labels are used, those with the smallest hash; that bounds what the
-    fit holds. Without texts of both kinds every text scores 0.
+    fit holds. It runs in one task, and only the weights come to the driver. Without texts of both
+    kinds every text scores 0.
     """
     picked = labelled_sample(documents, labels.where(~held_out(F.col("doc_id"))), "toxic", most_texts)
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            yield pa.RecordBatch.from_pydict({"toxic": rows.column("toxic"), "grams": [ngrams(t).astype(np.int32).tobytes() for t in rows.column("text").to_pylist()]})
+    schema = pa.schema([("weights", pa.binary()), ("bias", pa.float64())])
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, toxic = [], []
+        for part in batches:
+            toxic += part.column("toxic").to_pylist()
+            rows += [ngrams(text.as_py()) for text in part.column("text")]
+        if len(set(toxic)) == 2:
+            model = fit(rows, np.array(toxic, np.float64), ridge, steps)
+            yield batch(schema, [model.weights.tobytes()], [model.bias])
 
-    found = picked.select("toxic", F.col("text").cast("binary").alias("text")).mapInArrow(features, "toxic int, grams binary").toArrow()
-    toxic = np.array(found["toxic"].to_pylist(), np.float64)
-    if len(set(toxic)) < 2:
-        return Toxicity(np.zeros(BUCKETS, np.float32), -50.0)
-    rows = [np.frombuffer(g, np.int32) for g in found["grams"].to_pylist()]
-    return fit(rows, toxic, ridge, steps)
+    sample = picked.select("toxic", F.col("text").cast("binary").alias("text")).coalesce(1)
+    found = sample.mapInArrow(fitted, "weights binary, bias double").first()
+    return Toxicity(np.frombuffer(found.weights, np.float32), found.bias) if found else Toxicity(np.zeros(BUCKETS, np.float32), -50.0)
 
 
 def fit(rows: list[np.ndarray], toxic: np.ndarray, ridge: float, steps: int) -> Toxicity:
@@ -77,7 +81,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, ridge: float, steps: int) ->
     ratio = np.log((bad + 1) / (toxic.sum() + 2)) - np.log((texts - bad + 1) / (len(toxic) - toxic.sum() + 2))
     ratio[(texts < 3) | (np.abs(ratio) < LEAST_RATIO)] = 0
     rows = [row[ratio[row] != 0] for row in rows]
-    columns, owners = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(row) for row in rows])
+    columns, owners = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])
     scale = ratio[columns].astype(np.float32)
     base = float(np.log(toxic.mean() / (1 - toxic.mean())))
     weights, bias = np.zeros(BUCKETS), base
