@@ -61,6 +61,30 @@ def paths(messages: DataFrame) -> DataFrame:
         step *= 2
 
 
+def without_cycles(messages: DataFrame) -> DataFrame:
+    """``messages`` in which each chain of parents ends: in a cycle, the smallest id loses its parent.
+
+    Where every parent has a smaller id than its reply there is no cycle, and nothing is joined. Else
+    each chain is followed in doubling steps. What is still on its way after as many steps as its
+    tree has messages goes round in a cycle, and has passed the cycle's smallest id.
+    """
+    if messages.where("parent_id >= message_id").isEmpty():
+        return messages
+    known = messages.select("tree_id", F.col("message_id").alias("to_id"))
+    steps = messages.where("parent_id IS NOT NULL").select("tree_id", "message_id", F.col("parent_id").alias("to_id"), F.col("message_id").alias("low")).join(known, ["tree_id", "to_id"])
+    longest, step = messages.groupBy("tree_id").count().agg(F.max("count")).first()[0], 1
+    while step <= longest:
+        steps = stored(steps, "parent-steps")
+        onward = steps.select("tree_id", F.col("message_id").alias("to_id"), F.col("to_id").alias("next_id"), F.col("low").alias("next_low"))
+        steps = steps.join(onward, ["tree_id", "to_id"]).select("tree_id", "message_id", F.col("next_id").alias("to_id"), F.least("low", "next_low").alias("low"))
+        step *= 2
+    steps = stored(steps, "parent-steps")
+    in_cycle = steps.select("tree_id", F.col("to_id").alias("message_id")).distinct()
+    cut = steps.where("message_id = low").join(in_cycle, ["tree_id", "message_id"]).select("tree_id", "message_id", F.lit(True).alias("cut"))
+    parent = F.when(F.col("cut").isNull(), F.col("parent_id"))
+    return messages.join(cut, ["tree_id", "message_id"], "left").withColumn("parent_id", parent).drop("cut")
+
+
 def format_trees(messages: DataFrame, best: int = 1) -> DataFrame:
     """The ``best`` paths of each tree, each as one formatted conversation.
 
@@ -68,9 +92,8 @@ def format_trees(messages: DataFrame, best: int = 1) -> DataFrame:
     Returns tree_id, leaf_id, n_turns, formatted, and loss_spans: (start, length) in code
     points of each assistant text inside ``formatted``.
     """
-    above = F.when(F.col("parent_id") < F.col("message_id"), F.col("parent_id")).alias("parent_id")
-    messages = messages.where("tree_id is not null and message_id is not null").groupBy("tree_id", "message_id").agg(F.min(F.struct(above, "role", "text", "score")).alias("row"))
-    messages = stored(messages.select("tree_id", "message_id", "row.*"), "turns")
+    messages = messages.where("tree_id is not null and message_id is not null").groupBy("tree_id", "message_id").agg(F.min(F.struct("parent_id", "role", "text", "score")).alias("row"))
+    messages = without_cycles(stored(messages.select("tree_id", "message_id", "row.*"), "turns"))
     on_path = paths(messages)
     ranked = on_path.groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("path_score"))
     ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("path_score"), "leaf_id")))

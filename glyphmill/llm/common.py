@@ -39,6 +39,11 @@ def text_key() -> tuple:
     return F.col("doc_id"), F.xxhash64("text").alias("text_hash")
 
 
+def with_key(documents: DataFrame) -> DataFrame:
+    """Each row of ``documents`` as one column ``row``, next to its key; so no column name can clash."""
+    return documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), *text_key())
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """At most ``most`` texts with their ``label``: those of the labels with the smallest hash of the id.
 

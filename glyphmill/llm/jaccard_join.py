@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from glyphmill.llm.common import batch, chunks, stored, table, text_key
 from glyphmill.llm.components import components
 from glyphmill.llm.near_dedup import shingle_sets
+from glyphmill.llm.postings import POSTINGS, holders, postings
 from glyphmill.llm.words import mixed
 
 SHINGLE = 4
@@ -69,28 +70,6 @@ def outlines(documents: DataFrame) -> DataFrame:
     return texts_of(documents).mapInArrow(run, "doc_id long, text_hash long, n_shingles long, tested long, class binary")
 
 
-POSTINGS = "shingle long, holder long, others array<long>"
-
-
-def postings(names: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each distinct shingle of ``sets``: the first set that holds it, and the others if any."""
-    shingles = np.concatenate([*sets, np.zeros(0, np.uint64)])
-    owners = np.repeat(names, [len(s) for s in sets])
-    order = np.lexsort((owners, shingles))
-    shingles, owners = shingles[order], owners[order]
-    first, new = np.ones(len(order), bool), np.ones(len(order), bool)
-    first[1:] = shingles[1:] != shingles[:-1]
-    new[1:] = first[1:] | (owners[1:] != owners[:-1])
-    more = np.concatenate(([0], np.cumsum(new & ~first)))[np.append(np.flatnonzero(first), len(order))]
-    single = pa.array(more[1:] == more[:-1])
-    others = pa.ListArray.from_arrays(pa.array(more, pa.int32()), pa.array(owners[new & ~first]), mask=single)
-    return pa.RecordBatch.from_arrays([pa.array(shingles[first].view(np.int64)), pa.array(owners[first]), others], ["shingle", "holder", "others"])
-
-
-def holders() -> Column:
-    return F.explode(F.expr("concat(array(holder), coalesce(others, array()))"))
-
-
 def tested_repeats(documents: DataFrame) -> DataFrame:
     """text_hash and how many of the text's tested shingles occur in another text too."""
 

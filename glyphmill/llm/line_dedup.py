@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.llm.common import stored, table, text_key
+from glyphmill.llm.common import stored, table, text_key, with_key
 
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
@@ -56,17 +56,16 @@ def repeated_runs(documents: DataFrame, run: int, words: int) -> DataFrame:
 
 def without_repeats(documents: DataFrame, run: int = 3, words: int = 15) -> DataFrame:
     """``documents`` with repeated runs of lines cut from ``text``; adds n_lines and n_removed_lines."""
-    found = repeated_runs(documents, run, words).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("gone").alias("_gone"))
-    names = documents.columns
-    keyed = documents.withColumn("_text_hash", F.xxhash64("text"))
-    joined = keyed.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    joined = joined.withColumn("_lines", F.split("text", "\n"))
-    stay = F.when(F.col("_gone").isNotNull(), F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"))
-    joined = joined.withColumn("_stay", stay)
-    text = F.when(F.col("_stay").isNull(), F.col("text")).otherwise(F.array_join(F.transform("_stay", lambda i: F.get("_lines", i)), "\n"))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).cast("long")
-    removed = F.coalesce(F.size("_lines") - F.when(F.col("_stay").isNotNull(), F.size("_stay")), F.lit(0)).cast("long")
-    return joined.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in names), n_lines.alias("n_lines"), removed.alias("n_removed_lines"))
+    found = repeated_runs(documents, run, words).select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "gone")
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    joined = with_key(documents).join(found, same, "left").select("row", "gone", F.split(F.col("row")["text"], "\n").alias("lines"))
+    stay = F.when(F.col("gone").isNotNull(), F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"))
+    joined = joined.withColumn("stay", stay)
+    text = F.when(F.col("stay").isNull(), F.col("row")["text"]).otherwise(F.array_join(F.transform("stay", lambda i: F.get("lines", i)), "\n"))
+    n_lines = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("long")
+    removed = F.coalesce(F.size("lines") - F.when(F.col("stay").isNotNull(), F.size("stay")), F.lit(0)).cast("long")
+    own = [(text if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns]
+    return joined.select(*own, n_lines.alias("n_lines"), removed.alias("n_removed_lines"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

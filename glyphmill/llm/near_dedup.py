@@ -4,7 +4,7 @@ A document is its set of distinct 5-word shingles. Two documents are linked if t
 a Jaccard similarity of at least 0.75, and links join documents into components.
 
 1. Each register of a sketch holds the smallest of its own hashes over the set, on an
-   exponential scale and truncated to 16 bits. The smaller value of two sketches' registers is
+   exponential scale and truncated to 16 bits. The larger value of two sketches' registers is
    that of the union, and similar sets agree in many registers.
 2. Documents with equal sets form one class; the rest works on classes.
 3. Bands of registers are hashed; classes that agree in a whole band share a bucket. At the
@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glyphmill.llm.common import batch, chunks, stored, table, text_key
+from glyphmill.llm.common import batch, chunks, stored, table, text_key, with_key
 from glyphmill.llm.components import components
+from glyphmill.llm.postings import POSTINGS, holders, postings
 from glyphmill.llm.words import mixed, run_hashes, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -153,13 +154,14 @@ def linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for name, data in zip(rows.column("class").to_pylist(), rows.column("shingles").to_pylist()):
-                values = np.frombuffer(data, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(values), pa.binary()), pa.array(values)], ["class", "shingle"])
-
-    single = sets.select("class", "shingles").mapInArrow(run, "class binary, shingle long")
-    common = single.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1").select("shingle")
-    shared = single.join(common, "shingle").groupBy("class").agg(F.count("*").alias("shared"))
+            yield postings(rows.column("name").to_numpy(), [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()])
+
+    # Classes go by a short hash here. Should two have the same one, both seem to share more, and no link is lost.
+    name = F.xxhash64("class").alias("name")
+    found = sets.select(name, "shingles").mapInArrow(run, POSTINGS)
+    times = F.sum(1 + F.coalesce(F.array_size("others"), F.lit(0))).over(Window.partitionBy("shingle"))
+    held = found.withColumn("times", times).where("times > 1").select(holders().alias("name"))
+    shared = sets.select("class", name).join(held.groupBy("name").agg(F.count("*").alias("shared")), "name").drop("name")
     sizes = sets.select("class", (F.octet_length("shingles") / 8).alias("size"))
     sized = members.join(sizes, "class")
     smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
@@ -271,9 +273,19 @@ def groups(documents: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each component: that with the smallest id."""
-    gone = groups(documents).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    return documents.join(gone, (documents["doc_id"] == F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_hash")), "left_anti")
+    """``documents`` with one document of each component: that with the smallest id.
+
+    Of rows with the same text, one at most stays, also if they repeat an id or have none. Rows
+    without words all stay.
+    """
+    found = stored(groups(documents).where("n_shingles > 0"), "groups")
+    with_id = F.col("doc_id").isNotNull()
+    texts = found.groupBy("text_hash").agg(F.count("*").alias("times"), F.min("doc_id").alias("least"), (F.max(F.col("kept") & with_id) | ~F.max(with_id)).alias("stays"))
+    changed = texts.where("times > 1 OR NOT stays").select(F.col("text_hash").alias("own_hash"), "least", "stays")
+    rows = with_key(documents)
+    single = rows.join(changed, F.col("text_hash") == F.col("own_hash"), "left_anti").select("row.*")
+    first = (F.col("text_hash") == F.col("own_hash")) & F.col("doc_id").eqNullSafe(F.col("least"))
+    return single.unionByName(rows.join(changed.where("stays"), first).dropDuplicates(["text_hash"]).select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,3 +35,12 @@ def test_branches_are_ranked_by_score(spark):
 
 def test_no_conversations(spark):
     assert chat.digests(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_every_parent_link_counts_whatever_the_ids(spark):
+    # made-up trees: 50 <- 20 <- 30 <- 10; a cycle 5 -> 6 -> 7 -> 5 with a reply 1; a message that replies to itself
+    links = [(1, 50, None), (1, 20, 50), (1, 30, 20), (1, 10, 30), (2, 6, 5), (2, 7, 6), (2, 5, 7), (2, 1, 6), (3, 4, 4), (3, 9, 4)]
+    rows = [(tree, i, parent, "user", f"m{i}", 0.0) for tree, i, parent in links]
+    trees = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    got = {(r.tree_id, r.leaf_id): [t.text for t in r.turns] for r in chat.read_back(chat.format_trees(trees, best=9)).collect()}
+    assert got == {(1, 10): ["m50", "m20", "m30", "m10"], (2, 7): ["m5", "m6", "m7"], (2, 1): ["m5", "m6", "m1"], (3, 9): ["m4", "m9"]}

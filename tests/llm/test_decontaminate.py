@@ -32,3 +32,14 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.without_leaks(documents, benchmark).count() == 1
     assert decontaminate.leaks(documents.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_too(spark):
+    words = [f"w{i}" for i in range(100)]
+    items = {1: words[:11], 2: words[20:35], 3: words[40:46], 4: words[50:53]}
+    two_replaced = [*words[20:25], "x", *words[26:30], "y", *words[31:35]]
+    texts = {1: words[:11], 2: two_replaced, 3: words[40:46], 4: words[50:53], 5: words[40:45], 6: words[:6]}
+    documents = spark.createDataFrame([(i, " ".join(["before", *t, "after"]), i) for i, t in texts.items()], "doc_id long, text string, _id long")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(documents, benchmark).collect()} == {(1, 1), (2, 2), (3, 3)}
+    assert {r["_id"] for r in decontaminate.without_leaks(documents, benchmark).collect()} == {4, 5, 6}

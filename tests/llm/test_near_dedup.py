@@ -54,7 +54,8 @@ def test_repeated_and_missing_ids(spark):
     documents = spark.createDataFrame([(3, text), (3, text), (3, "other words"), (5, text), (None, text), (None, None)], "doc_id long, text string")
     got = sorted((str(r.doc_id), r.component_id, r.kept) for r in near_dedup.groups(documents).collect())
     assert got == [("3", 3, True)] * 3 + [("5", 3, False)] + [("None", None, True)] * 2
-    assert near_dedup.without_copies(documents).count() == 5
+    left = near_dedup.without_copies(documents.withColumn("_id", documents["doc_id"]))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(3, text, 3), (3, "other words", 3), (None, None, None)], key=str)
     assert near_dedup.groups(documents.limit(0)).count() == 0
 
 
