@@ -13,14 +13,15 @@ shift-and-or steps: no recursion limit, no join per step, so long winding paths
 only cost iterations over a small array.
 
 Everything per image (counts, mask words, bitmaps, previews) is derived from that
-one-row-per-image table. Only the per-pixel outputs join it back to the pixel
-rows on ``image_id``.
+one-row-per-image table, and the per-pixel outputs are unpacked from it.
 
 A delivered grid is checked and packed in the same pass (:func:`delivered_masks`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -158,6 +159,34 @@ def delivered_masks(grid: DataFrame) -> DataFrame:
     return _masks(checked_images(grid))
 
 
+def delivered_pixels(grid: DataFrame) -> DataFrame:
+    """Each pixel of the valid images of a delivered grid once, with a BOOLEAN ``outside`` column.
+
+    The pixels are unpacked from the words of each image, so no pixel rows are shuffled: first one
+    row per word, then one per bit of it.
+    """
+    planes = [f"plane{k}" for k in range(8)]
+    per_row = bits.words_per_row()
+    words = _masks(checked_images(grid, planes=True), planes).select(
+        "image_id", "icon_set", "width", "height", F.posexplode(F.arrays_zip("outside", *planes)).alias("i", "word")
+    )
+    in_word = f"least({bits.WORD_BITS}, width - (i % {per_row}) * {bits.WORD_BITS})"
+    cells = words.select(
+        "image_id", "icon_set", "width", "height", "i", "word.*", F.explode(F.expr(f"sequence(0, {in_word} - 1)")).alias("bit")
+    )
+    alpha = " | ".join(f"shiftleft(shiftright(plane{k}, bit) & 1L, {k})" for k in range(8))
+    return cells.select(
+        "image_id",
+        "icon_set",
+        "width",
+        "height",
+        F.expr(f"CAST((i % {per_row}) * {bits.WORD_BITS} + bit AS INT)").alias("x"),
+        F.expr(f"CAST(i DIV {per_row} AS INT)").alias("y"),
+        F.expr(f"CAST({alpha} AS SMALLINT)").alias("alpha"),
+        F.expr("(shiftright(outside, bit) & 1L) = 1L").alias("outside"),
+    )
+
+
 def image_masks(pixels: DataFrame) -> DataFrame:
     """Per image: word arrays ``free``, ``strong``, ``outside`` and the class counts.
 
@@ -186,7 +215,7 @@ def word_masks(images: DataFrame) -> DataFrame:
     return _masks(packed.withColumn("faint", F.col("pixels") - F.col("zero") - F.col("outline")))
 
 
-def _masks(packed: DataFrame) -> DataFrame:
+def _masks(packed: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     filled = fill_outside(packed)
     outside_pixels = F.expr("aggregate(outside, 0L, (a, w) -> a + bit_count(w))")
     return filled.select(
@@ -203,6 +232,7 @@ def _masks(packed: DataFrame) -> DataFrame:
         F.col("faint").cast("long").alias("faint"),
         F.col("outline").cast("long").alias("outline"),
         (F.col("pixels") - outside_pixels).cast("long").alias("opaque"),
+        *more,
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from glyphmill.operators import counts, encode, mask, resize
 from glyphmill.operators.paint import with_variants
 from glyphmill.sources import files, rgba, tables, versions
-from glyphmill.sources.assets import write_assets
+from glyphmill.sources.assets import local_folder, write_assets
 from glyphmill.session import fresh_path
 
 ASSET_COLUMNS = ["image_id", "variant", "format", "file_name", "content"]
@@ -39,8 +39,9 @@ def with_files(assets: DataFrame, out_dir: str | None) -> DataFrame:
 
     Without ``out_dir`` the files go to a fresh folder of the checkpoint area.
     """
+    out_dir = local_folder(out_dir or fresh_path(assets.sparkSession, "asset-files"))  # refused before any work
     assets = persist(assets, "assets")
-    write_assets(assets, out_dir or fresh_path(assets.sparkSession, "asset-files"))
+    write_assets(assets, out_dir)
     return assets
 
 
@@ -90,14 +91,12 @@ def build_cursor_assets(spark: SparkSession, folder: str, out_dir: str | None =
     Writes the assets below ``out_dir`` (a folder of the checkpoint area when not
     given) and the report lines as text next to them.
     """
-    images = listing_images(spark, folder)
-    decoded = persist(files.decode_images(images), "decoded")
-    assets, masks = build_from_decoded(decoded, tables.style_variants(spark, folder))
-    assets = persist(assets, "assets")
-    out_dir = out_dir or fresh_path(spark, "cursor-assets")
-    write_assets(assets, out_dir)
-    report = counts.opaque_counts(masks, tables.style_variants(spark, folder))
-    report.select("summary").write.mode("overwrite").text(f"{out_dir}/_report")
+    out_dir = local_folder(out_dir or fresh_path(spark, "cursor-assets"))
+    decoded = persist(files.decode_images(listing_images(spark, folder)), "decoded")
+    variants = tables.style_variants(spark, folder)
+    assets, masks = build_from_decoded(decoded, variants)
+    assets = with_files(assets, out_dir)
+    counts.opaque_counts(masks, variants).select("summary").write.mode("overwrite").text(f"file://{out_dir}/_report")
     return assets
 
 
@@ -108,8 +107,8 @@ def build_cursor_assets_quarantined(
 
     Writes the assets below ``out_dir`` (a fresh folder of the checkpoint area when not given).
     """
-    images = listing_images(spark, folder)
-    return with_files(_quarantined_build(spark, folder, images, quarantine_dir), out_dir)
+    out_dir = local_folder(out_dir or fresh_path(spark, "asset-files"))
+    return with_files(_quarantined_build(spark, folder, listing_images(spark, folder), quarantine_dir), out_dir)
 
 
 def build_assets_from_folder(
@@ -119,12 +118,12 @@ def build_assets_from_folder(
 
     The report lines go to ``out_dir/_report`` as text. ``root`` must be mounted by every executor.
     """
+    out_dir = local_folder(out_dir or fresh_path(spark, "asset-files"))
     good, bad = decodable_images(files.folder_images(spark, root))
     bad.write.mode("overwrite").parquet(quarantine_dir or fresh_path(spark, "quarantine"))
     assets, masks = build_from_decoded(good, variants)
-    out_dir = out_dir or fresh_path(spark, "asset-files")
     assets = with_files(assets, out_dir)
-    counts.opaque_counts(masks, variants).select("summary").write.mode("overwrite").text(f"{out_dir}/_report")
+    counts.opaque_counts(masks, variants).select("summary").write.mode("overwrite").text(f"file://{out_dir}/_report")
     return assets
 
 

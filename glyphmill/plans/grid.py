@@ -24,19 +24,14 @@ def _grid(spark: SparkSession, folder: str) -> DataFrame:
     return tables.alpha_grid(spark, folder)
 
 
-def _usable(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.usable_grid(_grid(spark, folder))
-
-
 def _masks(spark: SparkSession, folder: str) -> DataFrame:
     """Masks of the valid images, checked and packed in one scan of the grid."""
     return mask.delivered_masks(_grid(spark, folder))
 
 
 def _masked(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct pixel rows of the valid images, with ``outside``."""
-    rows = validate.distinct_grid_rows(_grid(spark, folder)).drop("copies")
-    return mask.outside_mask(rows, _masks(spark, folder))
+    """The pixels of the valid images, with ``outside``."""
+    return mask.delivered_pixels(_grid(spark, folder))
 
 
 def _variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +102,7 @@ def degenerate_cursors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alpha_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return counts.alpha_histogram(_usable(spark, folder))
+    return counts.alpha_histogram(_masked(spark, folder))
 
 
 def set_fill_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,9 @@ import os
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from glyphmill.plans import builds
 from glyphmill.sources.assets import asset_folder, asset_path, local_folder, write_assets
 
 SCHEMA = "image_id string, file_name string, content binary"
@@ -99,3 +101,22 @@ def test_only_mounted_folders_are_taken():
     assert local_folder("file:///data/out") == local_folder("file:/data/out") == local_folder("/data/out") == "/data/out"
     with pytest.raises(ValueError):
         local_folder("hdfs://store/out")
+
+
+def test_a_failed_task_leaves_no_file(spark, scratch):
+    @F.udf("binary")
+    def content(i):
+        if i == 40:
+            raise ValueError("broken row")
+        return bytearray(b"x")
+
+    assets = spark.range(0, 41, 1, 1).select(F.col("id").cast("string").alias("image_id"), F.lit("a.png").alias("file_name"), content("id").alias("content"))
+    with pytest.raises(Exception, match="broken row"):
+        write_assets(assets, f"{scratch}/out")
+    assert [name for _, _, names in os.walk(f"{scratch}/out") for name in names] == []
+
+
+def test_builds_refuse_a_uri_before_any_work(spark, scratch):
+    for job in (builds.build_cursor_assets, builds.build_cursor_assets_quarantined):
+        with pytest.raises(ValueError, match="mounted folder"):
+            job(spark, f"{scratch}/no-tables", out_dir="hdfs://host/out")
