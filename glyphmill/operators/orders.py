@@ -125,16 +125,18 @@ def readers(reviewed: DataFrame) -> list[Reader]:
     return [learned([(message, orders) for own, message, orders in read if own != k]) for k in range(FOLDS)]
 
 
-def read_orders(comments: DataFrame, reviews: DataFrame) -> DataFrame:
+def read_orders(comments: DataFrame, reviews: DataFrame, learn_from: DataFrame | None = None) -> DataFrame:
     """comment_id, item_code and quantity (1 or more) of each item that a comment orders.
 
-    ``comments`` has comment_id and message, ``reviews`` comment_id, item_code and quantity. Repeated
-    comments and reviews count once. Comments without text, or without a code in it, give no rows.
+    ``comments`` has comment_id and message, ``reviews`` comment_id, item_code and quantity;
+    reviews may also be of comments in ``learn_from``. Repeated comments and reviews count once. Comments without text, or without a code in it, give no rows.
     """
-    with_code = comments.where(F.col("message").rlike(HAS_CODE)).select("comment_id", "message")
+    with_code, known_texts = (
+        rows.where(F.col("message").rlike(HAS_CODE)).select("comment_id", "message") for rows in (comments, comments if learn_from is None else learn_from)
+    )
     order = F.when(F.col("item_code").isNotNull(), F.struct("item_code", "quantity"))
     read = reviews.groupBy("comment_id").agg(F.collect_set(order).alias("orders"))
-    short = with_code.where(F.length("message") <= LONGEST_LEARNED).dropDuplicates(["comment_id"])
+    short = known_texts.where(F.length("message") <= LONGEST_LEARNED).dropDuplicates(["comment_id"])
     reviewed = short.join(read, "comment_id")
     known = comments.sparkSession.sparkContext.broadcast(readers(reviewed))
 

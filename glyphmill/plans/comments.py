@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.operators import deletion, orders
+from glyphmill.operators import deletion, orders, shows
 from glyphmill.session import fresh_path
 from glyphmill.sources import tables, versions
+from glyphmill.streaming.comments import consented
 
 #: The stored tables that hold data of a page or its viewers.
 STORED_TABLES = ("connected_pages", "live_comments", "order_reviews")
@@ -18,6 +21,16 @@ def comment_order_parsing(spark: SparkSession, folder: str) -> DataFrame:
     return orders.read_orders(tables.read_table(spark, folder, "live_comments"), tables.read_table(spark, folder, "order_reviews"))
 
 
+def build_order_sheets(spark: SparkSession, folder: str, pause: timedelta = shows.PAUSE) -> DataFrame:
+    """Per show and viewer, the items ordered, on pages whose owner agrees to collecting comments.
+
+    The reader learns from all reviews; only comments with consent are read and listed.
+    """
+    comments, reviews = (tables.read_table(spark, folder, name) for name in ("live_comments", "order_reviews"))
+    own = consented(comments, tables.read_table(spark, folder, "connected_pages")).dropDuplicates(["comment_id"])
+    return shows.order_sheets(own, orders.read_orders(own, reviews, learn_from=comments), pause)
+
+
 def stored_tables(spark: SparkSession, folder: str, store: str) -> dict[str, DataFrame]:
     """The tables as of the latest change in ``store``, or as given in ``folder`` before the first one."""
     version = versions.latest_version(spark, store)
