@@ -41,6 +41,8 @@ from glyphmill.llm.words import mixed
 SHINGLE = 4
 #: The first pass looks at shingles whose hash is below this: a quarter of all.
 TESTED = np.uint64(1 << 62)
+#: Of these it keeps 48 bits. Should two be equal by chance, a set passes that need not.
+CUT_BITS = np.uint64(14)
 #: So many times, one group of each bucket is compared with all others, before the rest is compared in blocks.
 CENTRE_TURNS = 2
 #: Most sets, and about the most shingles, on either side of a block.
@@ -53,19 +55,24 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(*text_key(), F.col("text").cast("binary").alias("text"))
 
 
+def tested(shingles: np.ndarray) -> np.ndarray:
+    """The part of a set that the first pass looks at."""
+    return np.unique(shingles[: np.searchsorted(shingles, TESTED)] >> CUT_BITS)
+
+
 def outlines(documents: DataFrame) -> DataFrame:
     """doc_id, text_hash, n_shingles, tested (shingles in the first pass) and class (null if empty)."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("tested", pa.int64()), ("class", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            sizes, tested, classes = [], [], []
+            sizes, looked_at, classes = [], [], []
             for _, texts in chunks(rows.column("text").to_pylist()):
                 for s in shingle_sets(texts, SHINGLE):
                     sizes.append(len(s))
-                    tested.append(np.searchsorted(s, TESTED))
+                    looked_at.append(len(tested(s)))
                     classes.append(s.sum(dtype=np.uint64).tobytes() + mixed(s).sum(dtype=np.uint64).tobytes() if len(s) else None)
-            yield batch(schema, rows.column("doc_id"), rows.column("text_hash"), sizes, tested, classes)
+            yield batch(schema, rows.column("doc_id"), rows.column("text_hash"), sizes, looked_at, classes)
 
     return texts_of(documents).mapInArrow(run, "doc_id long, text_hash long, n_shingles long, tested long, class binary")
 
@@ -75,7 +82,7 @@ def tested_repeats(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            sets = [s[: np.searchsorted(s, TESTED)] for _, texts in chunks(rows.column("text").to_pylist()) for s in shingle_sets(texts, SHINGLE)]
+            sets = [tested(s) for _, texts in chunks(rows.column("text").to_pylist()) for s in shingle_sets(texts, SHINGLE)]
             yield postings(rows.column("text_hash").to_numpy(), sets)
 
     found = texts_of(documents).where("doc_id is not null").mapInArrow(run, POSTINGS)
@@ -91,7 +98,10 @@ def may_miss(size: Column, percent: int) -> Column:
 
 
 def full_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """id, size and shingles of each of the ``classes`` (id, doc_id, text_hash), from one of its documents."""
+    """id, size and shingles of each of the ``classes`` (id, doc_id, text_hash), from one of its documents.
+
+    A document whose row is repeated gives its set as often; that changes nothing further on.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -99,7 +109,7 @@ def full_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
             yield batch(pa.schema([("id", pa.int64()), ("size", pa.int64()), ("shingles", pa.binary())]), rows.column("id"), [len(s) for s in sets], [s.tobytes() for s in sets])
 
     texts = texts_of(documents).join(classes.select("id", "doc_id", "text_hash"), ["doc_id", "text_hash"])
-    return texts.select("id", "text").mapInArrow(run, "id long, size long, shingles binary").dropDuplicates(["id"])
+    return texts.select("id", "text").mapInArrow(run, "id long, size long, shingles binary")
 
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -116,8 +126,8 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     found = sets.select("id", "shingles").mapInArrow(run, POSTINGS)
     times = F.sum(1 + F.coalesce(F.array_size("others"), F.lit(0))).over(Window.partitionBy("shingle"))
     held = found.withColumn("times", times).where("times > 1").select(holders().alias("id"), F.struct("times", "shingle").alias("place"))
-    ordered = held.groupBy("id").agg(F.array_sort(F.collect_list("place")).alias("places"))
-    rows = sets.select("id", "size").join(ordered, "id").withColumn("shared", F.size("places").cast("long"))
+    ordered = held.groupBy("id").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    rows = sets.select("id", "size").distinct().join(ordered, "id").withColumn("shared", F.size("places").cast("long"))
     left = (may_miss(F.col("size"), percent) + 1 - (F.col("size") - F.col("shared"))).cast("int")
     return rows.withColumn("left", left).where("left > 0").select("id", "size", "shared", F.expr("transform(slice(places, 1, left), p -> p.shingle)").alias("prefix"))
 
@@ -235,7 +245,7 @@ def joined(documents: DataFrame, percent: int = 85) -> DataFrame:
     passed = classes.join(tested_repeats(documents), "text_hash", "left").where(repeats >= F.col("tested") - may_miss(F.col("n_shingles"), percent))
     sets = stored(full_sets(documents, passed), "sets")
     able = stored(prefixes(sets, percent), "prefixes")
-    labels = links(able, stored(sets.join(able.select("id"), "id"), "sets"), percent)
+    labels = links(able, stored(sets.join(able.select("id"), "id"), "linkable-sets"), percent)
     named = classes.select("class", "id", "doc_id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     first = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     component = stored(named.join(first, "label").select("class", "component_id"), "components")
