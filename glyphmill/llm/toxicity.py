@@ -40,12 +40,12 @@ class Toxicity:
 def ngrams(text: bytes) -> np.ndarray:
     """The distinct buckets of the text's byte n-grams, lower-cased in A-Z, in ascending order."""
     data = np.frombuffer(b" " + text.lower() + b" ", np.uint8).astype(np.uint64)
-    value, found = data, [np.zeros(0, np.uint64)]
+    value, found = data, np.zeros(BUCKETS, bool)
     for size in range(2, min(max(SIZES), len(data)) + 1):
         value = (value[:-1] << np.uint64(8)) | data[size - 1 :]
         if size in SIZES:
-            found.append((value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS))
-    return np.unique(np.concatenate(found)).astype(np.int32)
+            found[(value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)] = True
+    return np.flatnonzero(found).astype(np.int32)
 
 
 def train(documents: DataFrame, labels: DataFrame, most_texts: int = 4000, ridge: float = 1e-2, steps: int = 80) -> Toxicity:
