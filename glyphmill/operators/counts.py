@@ -58,11 +58,13 @@ def variant_colour_counts(masks: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
-def leaky_outlines(masks: DataFrame) -> DataFrame:
+def leaky_masks(masks: DataFrame) -> DataFrame:
     """Drawings with strong strokes and background but no hole: the fill leaked."""
-    return masks.filter(
-        (F.col("outline") > 0) & (F.col("outside_pixels") > 0) & (F.col("enclosed") == 0)
-    ).select("image_id", "icon_set", "outline", F.col("outside_pixels").alias("outside"))
+    return masks.filter((F.col("outline") > 0) & (F.col("outside_pixels") > 0) & (F.col("enclosed") == 0))
+
+
+def leaky_outlines(masks: DataFrame) -> DataFrame:
+    return leaky_masks(masks).select("image_id", "icon_set", "outline", F.col("outside_pixels").alias("outside"))
 
 
 def degenerate_cursors(masks: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ Layouts (all multi-byte header fields little-endian):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,9 +92,9 @@ def _mask_hex() -> str:
     return f"concat_ws('', transform(sequence(31, 0, -1), y -> lpad(hex({_reversed32('get(outside, y)')}), 8, '0')))"
 
 
-def encode_bitmaps(masks: DataFrame, variants: DataFrame) -> DataFrame:
-    """One 3240-byte bitmap (colour plane and mask) per cursor image and style."""
-    styled = with_variants(cursor_masks(masks).select("image_id", "width", "height", "outside", "strong"), variants)
+def encode_bitmaps(masks: DataFrame, variants: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """One 3240-byte bitmap (colour plane and mask) per cursor image and style, with the columns ``more`` of ``masks``."""
+    styled = with_variants(cursor_masks(masks).select("image_id", "width", "height", "outside", "strong", *more), variants)
     white = _white_word("y")
     row_hex = (
         "concat_ws('', transform(sequence(0, 31), x -> "
@@ -100,21 +102,24 @@ def encode_bitmaps(masks: DataFrame, variants: DataFrame) -> DataFrame:
     )
     colours = f"concat_ws('', transform(sequence(31, 0, -1), y -> {row_hex}))"
     dib = F.unhex(F.concat(F.lit(BITMAP_HEADER_HEX), F.expr(colours), F.expr(_mask_hex())))
-    return styled.select("image_id", "variant", "width", "height", dib.alias("dib"))
+    return styled.select("image_id", "variant", "width", "height", dib.alias("dib"), *more)
 
 
-def encode_containers(bitmaps: DataFrame, formats=FORMATS, hotspot: tuple[int, int] = HOTSPOT) -> DataFrame:
-    """A .cur and an .ico file (or the chosen formats) per bitmap row."""
+def encode_containers(
+    bitmaps: DataFrame, formats=FORMATS, hotspot: tuple[int, int] = HOTSPOT, more: Sequence[str] = ()
+) -> DataFrame:
+    """A .cur and an .ico file (or the chosen formats) per bitmap row, with the columns ``more`` of ``bitmaps``."""
     headers = F.array(
         *[F.struct(F.lit(f).alias("format"), F.lit(container_header_hex(f, hotspot)).alias("header")) for f in formats]
     )
-    rows = bitmaps.select("image_id", "variant", "dib", F.explode(headers).alias("h"))
+    rows = bitmaps.select("image_id", "variant", "dib", F.explode(headers).alias("h"), *more)
     return rows.select(
         "image_id",
         "variant",
         F.col("h.format").alias("format"),
         F.concat_ws(".", "variant", F.col("h.format")).alias("file_name"),
         F.concat(F.unhex(F.col("h.header")), F.col("dib")).alias("content"),
+        *more,
     )
 
 

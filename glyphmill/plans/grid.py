@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.operators import counts, encode, mask, paint, regions, sheets, validate
+from glyphmill.operators import counts, encode, gaps, mask, paint, regions, resize, sheets, validate
 from glyphmill.operators.groups import identical_cursor_groups as group_identical
 from glyphmill.sources import tables
 from glyphmill.sources.assets import check_assets
@@ -97,6 +97,25 @@ def leaky_outlines(spark: SparkSession, folder: str) -> DataFrame:
     return counts.leaky_outlines(_masks(spark, folder))
 
 
+def close_outline_gaps(
+    spark: SparkSession, folder: str, out_dir: str | None = None, redraw_dir: str | None = None
+) -> DataFrame:
+    """The cursors and icons of leaky drawings with their outline closed, as rows and as files below ``out_dir``.
+
+    The table ``redraw_dir`` names the leaky drawings that can't be closed, to be redrawn.
+    """
+    images = resize.delivered_cursor_images(mask.checked_images(_grid(spark, folder), planes=True))
+    path = fresh_path(spark, "closed-outlines")
+    gaps.close_gaps(counts.leaky_masks(mask.word_masks(images))).write.parquet(path)
+    closed = spark.read.parquet(path)
+    closed.where("gap = 0").select("image_id").write.mode("overwrite").parquet(redraw_dir or fresh_path(spark, "redraw"))
+    more = ["gap", "filled"]
+    bitmaps = encode.encode_bitmaps(closed.where("gap > 0"), _variants(spark, folder), more)
+    files = encode.encode_containers(bitmaps, more=more)
+    write_asset_files(files, out_dir or fresh_path(spark, "closed-files"))
+    return files.select("image_id", "variant", "format", *more, "file_name", "content")
+
+
 def degenerate_cursors(spark: SparkSession, folder: str) -> DataFrame:
     return counts.degenerate_cursors(_masks(spark, folder))
 
