@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.operators import mask, resize, validate
+from glyphmill.operators import lookalikes, mask, resize, validate
 from glyphmill.plans import builds
 from glyphmill.session import fresh_path
 from glyphmill.sources import rgba, tables
@@ -46,12 +46,18 @@ def _together(parts: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [rows.select(F.lit(source).alias("source"), "*") for source, rows in parts.items()])
 
 
-def shape() -> Column:
+def shape(transparent: str = "free") -> Column:
     """A name for all that decides an image's files: its transparent pixels and its strong strokes."""
-    words = F.concat(F.array_join("free", ","), F.lit(";"), F.array_join("strong", ","))
+    words = F.concat(F.array_join(transparent, ","), F.lit(";"), F.array_join("strong", ","))
     return F.sha2(words, 256).alias("shape")
 
 
+def shaped_images(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The images of :func:`feeds` with their ``shape``, and each distinct shape once, as the ``image_id``."""
+    images = builds.persist(usable.select("source", "image_id", "width", "height", "free", "strong", shape()), "library-images")
+    return images, images.select(F.col("shape").alias("image_id"), "width", "height", "free", "strong").dropDuplicates(["image_id"])
+
+
 def publish_cursor_library(spark: SparkSession, folder: str, library: str | None = None) -> DataFrame:
     """Store every distinct cursor, icon and preview below ``library``; returns the manifest.
 
@@ -61,8 +67,7 @@ def publish_cursor_library(spark: SparkSession, folder: str, library: str | None
     library = library or fresh_path(spark, "cursor-library")
     usable, aside = feeds(spark, folder)
     aside.write.mode("overwrite").parquet(f"{library}/set_aside")
-    images = builds.persist(usable.select("source", "image_id", "width", "height", "free", "strong", shape()), "library-images")
-    shapes = images.select(F.col("shape").alias("image_id"), "width", "height", "free", "strong").dropDuplicates(["image_id"])
+    images, shapes = shaped_images(usable)
     assets = builds.cursor_assets(mask.word_masks(shapes), tables.style_variants(spark, folder))
     assets = builds.persist(assets.withColumn("digest", F.sha2("content", 256)), "library-assets")
     distinct = assets.select("digest", "content").dropDuplicates(["digest"])
@@ -70,3 +75,17 @@ def publish_cursor_library(spark: SparkSession, folder: str, library: str | None
     served = assets.select(F.col("image_id").alias("shape"), "variant", "format", "file_name", "digest")
     images.join(served, "shape").select(*MANIFEST_COLUMNS).write.mode("overwrite").parquet(f"{library}/manifest")
     return spark.read.parquet(f"{library}/manifest")
+
+
+def find_lookalike_drawings(spark: SparkSession, folder: str, least: float = 0.8) -> DataFrame:
+    """Each image that has another of likeness ``least`` or more in any feed, with the likest one.
+
+    Blank images are left out. Candidates are found for a ``least`` of about 0.8 or more; lower ones miss pairs.
+    """
+    images, shapes = shaped_images(feeds(spark, folder)[0])
+    masks = mask.word_masks(shapes).where("opaque > 0")
+    drawn = builds.persist(masks.select(F.col("image_id").alias("shape"), shape("outside").alias("drawing"), "outside", "strong"), "drawn")
+    drawings = drawn.select("drawing", "outside", "strong").dropDuplicates(["drawing"])
+    compared = lookalikes.comparisons(builds.persist(lookalikes.buckets(drawings), "drawing-buckets"))
+    likest = builds.persist(lookalikes.likest_drawings(drawings, compared, least), "likest-drawings")
+    return lookalikes.name_lookalikes(images.join(drawn.select("shape", "drawing"), "shape").select("source", "image_id", "drawing"), likest)
