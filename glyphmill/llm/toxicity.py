@@ -1,8 +1,8 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
 The features of a text are the distinct runs of 4, 6 and 8 bytes in it, hashed to a fixed number
-of buckets; the longer ones reach past common word beginnings in any language. Each is scaled by its naive Bayes log-count ratio: how much more common it is in
-toxic texts than in others. A logistic regression over the scaled features gives the score.
+of buckets; the longer ones reach past common word beginnings in any language. Each is scaled by its
+naive Bayes log-count ratio: how much more common it is in toxic texts than in others. A logistic regression over the scaled features gives the score.
 
 Defined results: a null or empty text scores the share of toxic texts seen in training;
 repeated rows get equal scores; only ``doc_id`` and ``text`` are read, never a label,
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,19 +34,34 @@ class Toxicity:
     weights: np.ndarray  # per bucket
     bias: float
 
+    @cached_property
+    def weighted(self) -> np.ndarray:
+        return self.weights != 0
+
     def score(self, text: bytes) -> float:
-        return float(1 / (1 + np.exp(-(self.weights[ngrams(text)].sum(dtype=np.float64) + self.bias))))
+        found = buckets(text)
+        found = np.unique(found[self.weighted[found]])  # few buckets have a weight, so little is sorted
+        return float(1 / (1 + np.exp(-(self.weights[found].sum(dtype=np.float64) + self.bias))))
 
 
-def ngrams(text: bytes) -> np.ndarray:
-    """The distinct buckets of the text's byte n-grams, lower-cased in A-Z, in ascending order."""
+def buckets(text: bytes) -> np.ndarray:
+    """The buckets of the text's byte n-grams, lower-cased in A-Z, as often as they occur."""
     data = np.frombuffer(b" " + text.lower() + b" ", np.uint8).astype(np.uint64)
-    value, found = data, np.zeros(BUCKETS, bool)
-    for size in range(2, min(max(SIZES), len(data)) + 1):
-        value = (value[:-1] << np.uint64(8)) | data[size - 1 :]
-        if size in SIZES:
-            found[(value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)] = True
-    return np.flatnonzero(found).astype(np.int32)
+    value, width, found = data, 1, [np.zeros(0, np.int64)]
+    for size in SIZES:
+        while width < size:  # runs of twice the width, or of as much more as is missing
+            step = min(width, size - width)
+            if len(value) <= step:
+                return np.concatenate(found)
+            value = (value[:-step] << np.uint64(8 * step)) | (value[step:] & np.uint64((1 << 8 * step) - 1))
+            width += step
+        found.append(((value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).view(np.int64))
+    return np.concatenate(found)
+
+
+def ngrams(text: bytes) -> np.ndarray:
+    """The distinct buckets of the text, in ascending order."""
+    return np.unique(buckets(text)).astype(np.int32)
 
 
 def train(documents: DataFrame, labels: DataFrame, most_texts: int = 4000, ridge: float = 1e-2, steps: int = 80) -> Toxicity:
