@@ -54,9 +54,10 @@ class Format:
 
 
 def trained(documents: DataFrame, definition: str, end_id: int, most_texts: int = 1500, size: int = 1 << 16) -> Format:
-    """A format whose dictionary comes from at most ``most_texts`` texts, those with the smallest hash.
+    """A format whose dictionary comes from at most ``most_texts`` different texts, those with the smallest hash.
 
-    The dictionary has up to ``size`` bytes, and a twentieth of the sample where that is less.
+    The hashes are picked first, so only texts of the sample leave their tasks. The dictionary has up to ``size``
+    bytes, and a twentieth of the sample where that is less.
     """
     plain = Format(definition, end_id, b"")
     kind = plain.kind
@@ -65,8 +66,10 @@ def trained(documents: DataFrame, definition: str, end_id: int, most_texts: int
         for rows in batches:
             yield pa.RecordBatch.from_pydict({"ids": [ids.astype(kind).tobytes() for ids in encoder(definition).batches(rows.column("text").to_pylist())]})
 
-    picked = documents.where("text != ''").select("text").orderBy(F.xxhash64("text"), "text").limit(most_texts)
-    samples = [r for r in picked.mapInArrow(run, "ids binary").toArrow()["ids"].to_pylist() if r]
+    texts = documents.where("text != ''").select(F.xxhash64("text").alias("hash"), "text")
+    last = texts.select("hash").distinct().orderBy("hash").limit(most_texts).agg(F.max("hash")).first()[0]
+    picked = texts.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select("text")
+    samples = sorted(r for r in picked.mapInArrow(run, "ids binary").toArrow()["ids"].to_pylist() if r)
     size = max(LEAST_DICTIONARY, min(size, sum(map(len, samples)) // 20))
     try:
         return Format(definition, end_id, zstandard.train_dictionary(size, samples).as_bytes())
