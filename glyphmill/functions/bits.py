@@ -31,64 +31,3 @@ def test_bit(words: str, x: str = "x", y: str = "y", width: str = "width") -> st
     return (
         f"(shiftright(get({words}, CAST({word_index(x, y, width)} AS INT)), CAST({x} % {WORD_BITS} AS INT)) & 1L) = 1L"
     )
-
-
-def low_bits(n: str) -> str:
-    """A word with its ``n`` lowest bits set, for 0 <= n <= 63."""
-    return f"if({n} >= {WORD_BITS}, {ALL_BITS}L, shiftleft(1L, CAST({n} AS INT)) - 1L)"
-
-
-def border_word(i: str, width: str = "width", height: str = "height") -> str:
-    """Pixels of word ``i`` that lie on the grid border."""
-    wpr = words_per_row(width)
-    row = f"({i} DIV {wpr})"
-    k = f"({i} % {wpr})"
-    in_word = low_bits(f"least({WORD_BITS}, {width} - {k} * {WORD_BITS})")
-    last = f"(({width} - 1) DIV {WORD_BITS})"
-    last_bit = f"shiftleft(1L, CAST(({width} - 1) % {WORD_BITS} AS INT))"
-    return (
-        f"if({row} = 0 OR {row} = {height} - 1, {in_word}, "
-        f"if({k} = 0, 1L, 0L) | if({k} = {last}, {last_bit}, 0L))"
-    )
-
-
-def grow_step(state: str, free: str, width: str = "width") -> str:
-    """One 4-neighbour growth step of ``state`` inside ``free``.
-
-    Each pixel takes the union of itself and its left, right, upper and lower
-    neighbours; bits crossing a word boundary move to the next word of the same
-    row only, so nothing wraps round from one row to the next.
-    """
-    wpr = words_per_row(width)
-    top = WORD_BITS - 1
-    return (
-        f"transform({state}, (v, i) -> get({free}, i) & ("
-        f"v | shiftleft(v, 1) | shiftright(v, 1)"
-        f" | if(i % {wpr} > 0, shiftright(get({state}, i - 1), {top}) & 1L, 0L)"
-        f" | if(i % {wpr} < {wpr} - 1, shiftleft(get({state}, i + 1) & 1L, {top}), 0L)"
-        f" | coalesce(get({state}, i - {wpr}), 0L)"
-        f" | coalesce(get({state}, i + {wpr}), 0L)))"
-    )
-
-
-def fixpoint(seed: str, free: str, bound: str, width: str = "width") -> str:
-    """Grow ``seed`` inside ``free`` until it stops changing.
-
-    ``bound`` must be at least the number of productive steps; the number of free
-    pixels always is, since each productive step adds a pixel. Once a step
-    changes nothing the remaining iterations return the state untouched.
-
-    The steps run in blocks of 1, 2, 3, ... steps with one convergence test per
-    block: ``m`` blocks cover ``m * (m + 1) / 2`` steps, so an image costs about
-    ``sqrt(2 * bound)`` array comparisons instead of ``bound``, and a block that
-    overshoots the fixpoint wastes at most its own length in steps.
-    """
-    step = grow_step("s", free, width)
-    blocks = f"CAST(ceil((sqrt(8.0D * greatest({bound}, 1) + 1.0D) - 1.0D) / 2.0D) AS INT)"
-    block = f"aggregate(sequence(1, n), acc.cur, (s, k) -> {step})"
-    return (
-        f"aggregate(sequence(1, {blocks}), "
-        f"named_struct('cur', {seed}, 'prev', array(-1L)), "
-        f"(acc, n) -> if(acc.cur = acc.prev, acc, named_struct('cur', {block}, 'prev', acc.cur)), "
-        f"acc -> acc.cur)"
-    )

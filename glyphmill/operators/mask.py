@@ -8,9 +8,9 @@ Plan. Per image, each row's pixels are packed into 63-bit words with partial
 ``bit_or`` aggregations: one array for alpha-0 pixels (``free``) and one for strong
 strokes (``strong``, alpha >= 96). An image then is a single row of a few kilobytes
 (``height * ceil(width / 63)`` longs per array, even for 256 x 256 grids). The
-border seeds grow inside ``free`` with a SQL ``aggregate`` fixpoint of
-shift-and-or steps: no recursion limit, no join per step, so long winding paths
-only cost iterations over a small array.
+border seeds grow inside ``free`` by shift-and-or steps over all images of a batch
+at once: no recursion limit, no join per step, so long winding paths only cost
+iterations over a small array.
 
 Everything per image (counts, mask words, bitmaps, previews) is derived from that
 one-row-per-image table, and the per-pixel outputs are unpacked from it.
@@ -20,16 +20,22 @@ A delivered grid is checked and packed in the same pass (:func:`delivered_masks`
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from glyphmill.functions import bits
 
 # From this alpha on, a stroke counts as strong: black unless the style is a silhouette.
 OUTLINE_ALPHA = 96
 
+# Words that are filled at once, which bounds a task's arrays.
+FILLED_WORDS = 1 << 18
+
 MASKED_COLUMNS = ["image_id", "icon_set", "width", "height", "x", "y", "alpha", "outside"]
 
 
@@ -76,10 +82,55 @@ def packed_images(pixels: DataFrame) -> DataFrame:
     )
 
 
+def reached(free: np.ndarray, width: int) -> np.ndarray:
+    """The pixels of ``free`` (images x rows x words) that 4-neighbour steps through it link to the border."""
+    one, top = np.uint64(1), np.uint64(bits.WORD_BITS - 1)
+    border = np.zeros_like(free[:1])
+    border[:, [0, -1]] = bits.ALL_BITS
+    border[:, :, 0] |= one
+    border[:, :, -1] |= one << np.uint64((width - 1) % bits.WORD_BITS)
+    out = free & border
+    growing, room, state = np.arange(len(free)), free, out
+    while len(growing):
+        wider = state | state << one | state >> one
+        wider[:, :, 1:] |= state[:, :, :-1] >> top
+        wider[:, :, :-1] |= (state[:, :, 1:] & one) << top
+        wider[:, 1:] |= state[:, :-1]
+        wider[:, :-1] |= state[:, 1:]
+        wider &= room
+        changed = (wider != state).any((1, 2))
+        state = wider
+        if 2 * np.count_nonzero(changed) <= len(growing):  # go on with the images that still grow
+            out[growing] = state
+            growing, room, state = growing[changed], room[changed], state[changed]
+    return out
+
+
 def fill_outside(packed: DataFrame) -> DataFrame:
-    """Add ``outside``, the word array of pixels reachable from the border."""
-    seeds = f"transform(free, (v, i) -> v & {bits.border_word('i')})"
-    return packed.withColumn("outside", F.expr(bits.fixpoint(seeds, "free", "zero")))
+    """Add ``outside``, the word array of pixels reachable from the border.
+
+    The images of a batch that have one size are filled together. As a step of its own the fill runs once per
+    image; an expression would be copied into whatever reads ``outside``, such as a search over all pixels.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            free = rows.column("free")
+            ends = free.offsets.to_numpy() - free.offsets[0].as_py()
+            words = free.flatten().to_numpy().astype(np.uint64)
+            outside = np.zeros_like(words)
+            sizes = np.stack([rows.column("width").to_numpy(), rows.column("height").to_numpy()], 1)
+            for width, height in np.unique(sizes, axis=0).tolist():
+                per_row = -(-width // bits.WORD_BITS)
+                alike = ends[:-1][(sizes == (width, height)).all(1)]
+                step = max(1, FILLED_WORDS // max(1, height * per_row))
+                for first in range(0, len(alike) if width and height else 0, step):
+                    at = alike[first : first + step, None] + np.arange(height * per_row)
+                    outside[at] = reached(words[at].reshape(-1, height, per_row), width).reshape(at.shape)
+            filled = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(outside.astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([*rows.columns, filled], [*rows.schema.names, "outside"])
+
+    return packed.mapInArrow(run, T.StructType([*packed.schema.fields, T.StructField("outside", T.ArrayType(T.LongType()))]))
 
 
 def checked_images(grid: DataFrame, planes: bool = False) -> DataFrame:
@@ -248,9 +299,13 @@ def outside_mask(pixels: DataFrame, masks: DataFrame | None = None) -> DataFrame
 
 def enclosed_pixels(masks: DataFrame) -> DataFrame:
     """The holes: alpha-0 pixels that the border fill does not reach, from the words of each image."""
-    x, y = "CAST(p % width AS INT)", "CAST(p DIV width AS INT)"
-    hole = f"{bits.test_bit('free', x, y)} AND NOT {bits.test_bit('outside', x, y)}"
-    holes = masks.where("enclosed > 0").select(
-        "image_id", "width", F.explode(F.expr(f"filter(sequence(0, width * height - 1), p -> {hole})")).alias("p")
+    words = masks.where("enclosed > 0").select(
+        "image_id", "width", F.posexplode(F.expr("zip_with(free, outside, (f, o) -> f & ~o)")).alias("i", "word")
+    )
+    cells = words.where("word != 0").select("*", F.explode(F.expr(f"sequence(0, {bits.WORD_BITS - 1})")).alias("bit"))
+    per_row = bits.words_per_row()
+    return cells.where("(shiftright(word, bit) & 1L) = 1L").select(
+        "image_id",
+        F.expr(f"CAST((i % {per_row}) * {bits.WORD_BITS} + bit AS INT)").alias("x"),
+        F.expr(f"CAST(i DIV {per_row} AS INT)").alias("y"),
     )
-    return holes.select("image_id", F.expr(x).alias("x"), F.expr(y).alias("y"))

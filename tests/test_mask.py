@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,3 +166,28 @@ def test_masks_keep_the_images_that_the_report_calls_valid(spark):
 def test_counts_scan_the_grid_once(spark, data_dir):
     plan = grid_jobs.opaque_counts(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"FileScan parquet \[image_id", plan)) == 1
+
+
+def test_what_reads_the_fill_does_not_repeat_it(spark):
+    # A search over the pixels of each image must not carry a copy of the fill in its condition.
+    variants = spark.sql("SELECT 'solid' AS variant, true AS silhouette")
+    masks = mask.delivered_masks(hand_grid(spark))
+    for found in (counts.hotspot_transparent_cursors(masks, variants), mask.enclosed_pixels(masks)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("MapInArrow") == 1
+
+
+def test_fill_of_any_size_matches_single_steps(spark):
+    rng = np.random.default_rng(3)
+    for width, height in ((1, 1), (7, 3), (63, 9), (64, 9), (130, 40)):
+        free = rng.random((5, height, width)) < 0.7
+        want = free.copy()
+        want[:, 1:-1, 1:-1] = False
+        for _ in range(width * height):
+            wide = np.pad(want, ((0, 0), (1, 1), (1, 1)))
+            want = free & (want | wide[:, 2:, 1:-1] | wide[:, :-2, 1:-1] | wide[:, 1:-1, 2:] | wide[:, 1:-1, :-2])
+        per_row = -(-width // 63)
+        bits = np.pad(free, ((0, 0), (0, 0), (0, per_row * 63 - width))).reshape(5, height, per_row, 63)
+        words = (bits * (np.uint64(1) << np.arange(63, dtype=np.uint64))).sum(3, dtype=np.uint64)
+        got = (mask.reached(words, width)[..., None] >> np.arange(63, dtype=np.uint64)) & np.uint64(1)
+        assert (got.reshape(5, height, -1)[:, :, :width] == want).all()
