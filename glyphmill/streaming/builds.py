@@ -22,6 +22,7 @@ output instead of adding to it: a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -103,45 +104,64 @@ def start_opaque_report(
     return writer.start()
 
 
-# Per-image stream state. ``pos`` (y * width + x), ``alpha`` and ``icon_set`` hold
-# the distinct rows received so far, so the state is bounded by the grid size, not
-# by how often rows are delivered. Conflicts, rows outside the grid, bad alpha and
-# a second size can never be undone by later rows: such an image keeps only
-# ``broken`` and drops its rows.
+# Per-image stream state: the distinct pixels received so far, so it is bounded by the grid
+# size, not by how often rows are delivered. ``pos`` (y * width + x, as steps from one to the
+# next), ``alpha`` and ``owner`` (an index into ``icon_sets``) are compressed arrays; a whole drawing
+# takes a few hundred bytes. Conflicts, rows outside the grid, bad alpha and a second size can
+# never be undone by later rows: such an image keeps only ``broken`` and drops its pixels.
 GRID_STATE_SCHEMA = (
-    "width int, height int, broken boolean, reported boolean, "
-    "pos array<bigint>, alpha array<smallint>, icon_set array<string>"
+    "width int, height int, broken boolean, reported boolean, pos binary, alpha binary, owner binary, icon_sets array<string>"
 )
 GRID_EVENT_SCHEMA = (
     "image_id string, icon_set string, width int, height int, x int, y int, alpha smallint, complete boolean"
 )
 
 
+class GridPixels:
+    """The pixels of one image received so far, by ascending position."""
+
+    def __init__(self, pos=b"", alpha=b"", owner=b"", icon_sets=()):
+        self.pos = np.cumsum(np.frombuffer(zlib.decompress(pos), np.int64)) if pos else np.zeros(0, np.int64)
+        self.alpha = np.frombuffer(zlib.decompress(alpha), np.uint8) if alpha else np.zeros(0, np.uint8)
+        self.owner = np.frombuffer(zlib.decompress(owner), np.int32) if owner else np.zeros(0, np.int32)
+        self.icon_sets = list(icon_sets)
+
+    def packed(self) -> tuple:
+        arrays = np.diff(self.pos, prepend=0), self.alpha, self.owner
+        return *(zlib.compress(a.tobytes(), 1) for a in arrays), self.icon_sets
+
+    def add(self, pos: np.ndarray, alpha: np.ndarray, icon_set: pd.Series) -> bool:
+        """Take more pixels in; False if a position is then held with two values."""
+        codes, names = pd.factorize(icon_set, use_na_sentinel=False)
+        names = [None if pd.isna(name) else name for name in names]
+        self.icon_sets += [name for name in names if name not in self.icon_sets]
+        owner = np.array([self.icon_sets.index(name) for name in names], np.int32)[codes]
+        pos, alpha, owner = (np.concatenate(both) for both in ((self.pos, pos), (self.alpha, alpha), (self.owner, owner)))
+        order = np.argsort(pos, kind="stable")
+        pos, alpha, owner = pos[order], alpha[order], owner[order]
+        again = pos[1:] == pos[:-1]
+        if (again & ((alpha[1:] != alpha[:-1]) | (owner[1:] != owner[:-1]))).any():
+            return False
+        first = np.append(True, ~again)
+        self.pos, self.alpha, self.owner = pos[first], alpha[first], owner[first]
+        return True
+
+
 def _merge_rows(state: tuple, rows: pd.DataFrame) -> tuple:
     """Fold one batch of an image's rows into its state tuple."""
     width, height, broken, reported, known = state
-    if broken:
+    if broken or not len(rows):
         return state
-    rows = rows.drop_duplicates(["icon_set", "width", "height", "x", "y", "alpha"])
-    sizes = set(zip(rows["width"].tolist(), rows["height"].tolist()))
-    if width is not None:
-        sizes.add((width, height))
-    alpha = rows["alpha"]
-    bad_alpha = bool(alpha.isna().any()) or bool(((alpha < 0) | (alpha > 255)).any())
-    x, y = rows["x"], rows["y"]
-    outside = bool(((x < 0) | (x >= rows["width"]) | (y < 0) | (y >= rows["height"])).any())
-    if len(sizes) != 1 or bad_alpha or outside:
-        return width, height, True, reported, {}
-    width, height = sizes.pop()
-    pos = y.astype("int64") * width + x.astype("int64")
-    if pos.duplicated().any():
-        return width, height, True, reported, {}
-    for p, a, s in zip(pos.tolist(), alpha.astype("int64").tolist(), rows["icon_set"].tolist()):
-        held = known.get(p)
-        if held is None:
-            known[p] = (a, s)
-        elif held != (a, s):
-            return width, height, True, reported, {}
+    widths, heights, x, y = (rows[c].to_numpy() for c in ("width", "height", "x", "y"))
+    if width is None:
+        width, height = int(widths[0]), int(heights[0])
+    one_size = (widths == width).all() and (heights == height).all()
+    inside = ((x >= 0) & (x < width) & (y >= 0) & (y < height)).all()
+    if not (one_size and inside and rows["alpha"].between(0, 255).all()):
+        return width, height, True, reported, GridPixels()
+    pos = y.astype(np.int64) * width + x
+    if not known.add(pos, rows["alpha"].to_numpy().astype(np.uint8), rows["icon_set"]):
+        return width, height, True, reported, GridPixels()
     return width, height, False, reported, known
 
 
@@ -149,25 +169,24 @@ def _track_grid(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     """Emit an image's rows once its grid is complete, or a withdrawal once spoiled."""
     (image_id,) = key
     if state.exists:
-        width, height, broken, reported, pos, alpha, icon_set = state.get
-        current = (width, height, broken, reported, dict(zip(pos, zip(alpha, icon_set))))
+        width, height, broken, reported, *pixels = state.get
+        current = (width, height, broken, reported, GridPixels(*pixels))
     else:
-        current = (None, None, False, False, {})
+        current = (None, None, False, False, GridPixels())
     for rows in batches:
         current = _merge_rows(current, rows)
     width, height, broken, reported, known = current
-    complete = not broken and len(known) == width * height
+    complete = not broken and len(known.pos) == width * height
     if complete and not reported:
-        pos = np.fromiter(known.keys(), dtype="int64", count=len(known))
         yield pd.DataFrame(
             {
                 "image_id": image_id,
-                "icon_set": [s for _, s in known.values()],
+                "icon_set": np.array(known.icon_sets, object)[known.owner],
                 "width": width,
                 "height": height,
-                "x": (pos % width).astype("int32"),
-                "y": (pos // width).astype("int32"),
-                "alpha": np.fromiter((a for a, _ in known.values()), dtype="int16", count=len(known)),
+                "x": (known.pos % width).astype("int32"),
+                "y": (known.pos // width).astype("int32"),
+                "alpha": known.alpha.astype("int16"),
                 "complete": True,
             }
         )
@@ -178,17 +197,7 @@ def _track_grid(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
              "x": [None], "y": [None], "alpha": [None], "complete": [False]}
         )
         reported = False
-    state.update(
-        (
-            width,
-            height,
-            broken,
-            reported,
-            list(known.keys()),
-            [a for a, _ in known.values()],
-            [s for _, s in known.values()],
-        )
-    )
+    state.update((width, height, broken, reported, *known.packed()))
 
 
 def start_grid_opaque_counts(
