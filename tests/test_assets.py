@@ -120,3 +120,14 @@ def test_builds_refuse_a_uri_before_any_work(spark, scratch):
     for job in (builds.build_cursor_assets, builds.build_cursor_assets_quarantined):
         with pytest.raises(ValueError, match="mounted folder"):
             job(spark, f"{scratch}/no-tables", out_dir="hdfs://host/out")
+
+
+def test_tasks_list_the_folder_that_is_checked(spark, scratch):
+    # A file source would list every asset on the driver.
+    from glyphmill.sources.assets import check_assets
+
+    rows = [(f"set/{n}", "a.cur", bytearray(b"not a cursor")) for n in range(3)]
+    assets = spark.createDataFrame(rows, "image_id string, file_name string, content binary")
+    report = check_assets(spark, scratch, write_assets(assets, scratch))
+    assert not any(scratch in name for name in report.inputFiles())
+    assert [(r["actual_length"], r["problem"]) for r in report.collect()] == [(12, "header")] * 3
