@@ -191,3 +191,14 @@ def test_fill_of_any_size_matches_single_steps(spark):
         words = (bits * (np.uint64(1) << np.arange(63, dtype=np.uint64))).sum(3, dtype=np.uint64)
         got = (mask.reached(words, width)[..., None] >> np.arange(63, dtype=np.uint64)) & np.uint64(1)
         assert (got.reshape(5, height, -1)[:, :, :width] == want).all()
+
+
+def test_holes_of_a_wide_drawing_keep_their_places(spark):
+    # A 130 x 5 grid with a box whose inside crosses from one word to the next.
+    box = "y IN (1, 3) AND x BETWEEN 60 AND 70 OR x IN (60, 70) AND y = 2"
+    grid = spark.sql(
+        "SELECT 'wide' AS image_id, 'w' AS icon_set, 130 AS width, 5 AS height, CAST(x AS INT) x, CAST(y AS INT) y, "
+        f"CAST(if({box}, 255, 0) AS SMALLINT) alpha FROM (SELECT explode(sequence(0, 129)) AS x) LATERAL VIEW explode(sequence(0, 4)) g AS y"
+    )
+    holes = mask.enclosed_pixels(mask.delivered_masks(grid))
+    assert sorted((r.x, r.y) for r in holes.collect()) == [(x, 2) for x in range(61, 70)]
