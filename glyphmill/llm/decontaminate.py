@@ -5,6 +5,7 @@ ignores those at the 0s, so a replaced word spoils only the seeds that look at i
 items and documents are joined; around each hit the item is laid along the document and the
 best stretch is scored, equal words minus unequal ones. From ``least`` on it is a leak; for short
 items, seven tenths of their words are enough. Items shorter than a mask are looked for as a whole.
+Each hit takes along only the words that the item is laid on, so a long text with many hits stays small.
 
 Words are runs of letters and digits in lower case. Defined results: null and empty texts
 never match; items with fewer than five words are too short to tell; repeated rows match alike. Everything is built-in Spark SQL.
@@ -47,6 +48,11 @@ def enough(n_words: Column, least: int) -> Column:
     return F.when(n_words < SPAN, n_words).otherwise(F.least(F.lit(least), F.ceil(n_words * 7 / 10)))
 
 
+def beneath(text: str, shift: Column, length: Column) -> Column:
+    """The words of ``text`` under an item of ``length`` words that is laid on it from word ``shift`` on."""
+    return F.slice(text, F.greatest(shift, F.lit(0)) + 1, length + F.least(shift, F.lit(0)))
+
+
 def overlap(item: str, text: str, shift: Column) -> Column:
     """The best stretch of ``item`` laid along ``text`` from word ``shift`` on: equal minus unequal words."""
     same = F.transform(item, lambda word, i: F.when(word == F.get(text, i + shift), 1).otherwise(-1))
@@ -70,14 +76,16 @@ def leaks(documents: DataFrame, benchmark: DataFrame, least: int = 12, most_seed
     sizes = own.select(F.size("words").alias("size")).where(F.col("size").between(SHORTEST, SPAN - 1)).distinct()
     short = sorted(row["size"] for row in sizes.collect())
     every = [seeds(own), *(whole_seeds(own.where(F.size("words") == length), length) for length in short)]
-    known = stored(reduce(DataFrame.unionByName, every).select("seed", "item", F.col("position").alias("item_position")).distinct(), "item-seeds")
+    known = stored(reduce(DataFrame.unionByName, every).select("seed", "item", F.col("position").alias("item_position"), F.size("words").alias("length")).distinct(), "item-seeds")
     blocks = max(1, -(-known.count() // most_seeds))
     texts = documents.where("text is not null").select(*text_key(), words("text").alias("words"))
     block = F.pmod(F.xxhash64("item", "item_position"), F.lit(blocks))
     looked_up = [seeds(texts), *(whole_seeds(texts, length) for length in short)]
     hits = [some.join(F.broadcast(known.where(block == k)), "seed") for k in range(blocks) for some in looked_up]
-    found = reduce(DataFrame.unionByName, hits).join(items, "item")
-    scored = found.select("doc_id", "text_hash", "item_id", enough(F.size("item_words"), least).alias("enough"), overlap("item_words", "words", F.col("position") - F.col("item_position")).alias("overlap"))
+    shift = F.col("position") - F.col("item_position")
+    places = [some.select("doc_id", "text_hash", "item", F.least(shift, F.lit(0)).alias("shift"), beneath("words", shift, F.col("length")).alias("words")) for some in hits]
+    found = reduce(DataFrame.unionByName, places).join(items, "item")
+    scored = found.select("doc_id", "text_hash", "item_id", enough(F.size("item_words"), least).alias("enough"), overlap("item_words", "words", F.col("shift")).alias("overlap"))
     return scored.where(F.col("overlap") >= F.col("enough")).groupBy("doc_id", "text_hash", "item_id").agg(F.max("overlap").alias("overlap"))
 
 

@@ -43,3 +43,12 @@ def test_short_items_are_found_too(spark):
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(documents, benchmark).collect()} == {(1, 1), (2, 2), (3, 3)}
     assert {r["_id"] for r in decontaminate.without_leaks(documents, benchmark).collect()} == {4, 5, 6}
+
+
+def test_a_hit_in_a_long_text_takes_only_the_words_beneath_the_item(spark):
+    item = [f"w{i}" for i in range(30)]
+    # Made up for the test: one passage again and again, and its end at the start of the text.
+    documents = spark.createDataFrame([(1, " ".join(item[15:] + item * 600)), (2, " ".join(item[12:])), (3, " ".join(item[:18]))], "doc_id long, text string")
+    found = decontaminate.leaks(documents, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string"), least=12)
+    assert {(r.doc_id, r.overlap) for r in found.collect()} == {(1, 30), (2, 18), (3, 18)}
+    assert "slice(words" in found._jdf.queryExecution().optimizedPlan().toString()
