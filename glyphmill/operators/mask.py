@@ -36,6 +36,9 @@ OUTLINE_ALPHA = 96
 # Words that are filled at once, which bounds a task's arrays.
 FILLED_WORDS = 1 << 18
 
+# The word arrays that hold the bits of each pixel's alpha.
+PLANES = [f"plane{k}" for k in range(8)]
+
 MASKED_COLUMNS = ["image_id", "icon_set", "width", "height", "x", "y", "alpha", "outside"]
 
 
@@ -134,9 +137,15 @@ def fill_outside(packed: DataFrame) -> DataFrame:
 
 
 def checked_images(grid: DataFrame, planes: bool = False) -> DataFrame:
-    """As :func:`packed_images`, for the valid images of a delivered grid, from one scan.
+    """As :func:`packed_images`, for the valid images of a delivered grid, from one scan."""
+    return delivered_images(grid, planes).where("valid").drop("valid", "plain")
+
+
+def delivered_images(grid: DataFrame, planes: bool = False) -> DataFrame:
+    """All images of a delivered grid, packed; whether each is ``valid``, and whether it is also ``plain``.
 
     With ``planes``, the word arrays ``plane0`` to ``plane7`` hold the bits of each pixel's alpha.
+    A plain image came with each pixel once and all under one icon set, so its words tell every row.
 
     Exact copies are allowed; an image is valid if each position is otherwise held by one
     row with alpha in 0..255, no row lies outside the grid and all rows give one size.
@@ -160,7 +169,7 @@ def checked_images(grid: DataFrame, planes: bool = False) -> DataFrame:
         for name, test in (("one", "!="), ("zero", "="))
     ]
     delivered = pixels.groupBy("image_id", "icon_set", "width", "height", "i").agg(
-        *marks, F.expr(f"bit_or(if(alpha >= {OUTLINE_ALPHA}, bit, 0L))").alias("strong")
+        *marks, F.expr(f"bit_or(if(alpha >= {OUTLINE_ALPHA}, bit, 0L))").alias("strong"), F.count(F.lit(1)).alias("rows")
     )
     ones = [f"one{k}" for k in range(8)] if planes else []
     clash = " | ".join(f"(one{k} & zero{k})" for k in range(8))
@@ -173,6 +182,7 @@ def checked_images(grid: DataFrame, planes: bool = False) -> DataFrame:
         F.expr("one0 | zero0").alias("held"),
         F.expr(" & ".join(f"zero{k}" for k in range(8))).alias("free"),
         "strong",
+        "rows",
         *ones,
         F.expr(f"i >= 0 AND ({clash}) = 0").alias("good"),
     )
@@ -183,6 +193,7 @@ def checked_images(grid: DataFrame, planes: bool = False) -> DataFrame:
         *[F.expr(f"bit_or({one})").alias(one) for one in ones],
         F.expr("bit_count(bit_or(held))").alias("held"),
         F.expr("every(good) AND sum(bit_count(held)) = bit_count(bit_or(held))").alias("good"),
+        F.expr("count(1) = 1 AND sum(rows) = bit_count(bit_or(held))").alias("once"),
     )
     images = merged.groupBy("image_id").agg(
         F.min("icon_set").alias("icon_set"),
@@ -190,6 +201,7 @@ def checked_images(grid: DataFrame, planes: bool = False) -> DataFrame:
         F.min("height").alias("height"),
         F.expr("every(good) AND min(width) = max(width) AND min(height) = max(height)").alias("good"),
         F.sum("held").alias("held"),
+        F.expr("every(once) AND min(icon_set) <=> max(icon_set) AND count(icon_set) IN (0, count(1))").alias("once"),
         F.expr(_word_array("free")).alias("free"),
         F.expr(_word_array("strong")).alias("strong"),
         *[F.expr(_word_array(one)).alias(f"plane{k}") for k, one in enumerate(ones)],
@@ -199,9 +211,10 @@ def checked_images(grid: DataFrame, planes: bool = False) -> DataFrame:
     pixels_of_image = F.col("width").cast("long") * F.col("height").cast("long")
     return (
         images.withColumn("pixels", pixels_of_image)
-        .where(F.col("good") & (F.col("held") == F.col("pixels")))
+        .withColumn("valid", F.coalesce(F.col("good") & (F.col("held") == F.col("pixels")), F.lit(False)))
+        .withColumn("plain", F.col("valid") & F.col("once"))
         .withColumn("faint", F.col("pixels") - F.col("zero") - F.col("outline"))
-        .drop("good", "held")
+        .drop("good", "held", "once")
     )
 
 
@@ -211,16 +224,19 @@ def delivered_masks(grid: DataFrame) -> DataFrame:
 
 
 def delivered_pixels(grid: DataFrame) -> DataFrame:
-    """Each pixel of the valid images of a delivered grid once, with a BOOLEAN ``outside`` column.
+    """Each pixel of the valid images of a delivered grid once, with a BOOLEAN ``outside`` column."""
+    cells = unpacked_pixels(_masks(checked_images(grid, planes=True), PLANES), ["outside"])
+    return cells.withColumn("outside", F.col("outside") == 1)
+
+
+def unpacked_pixels(images: DataFrame, marks: Sequence[str] = ()) -> DataFrame:
+    """Each pixel of images with ``PLANES``, and its bit in each of the word arrays ``marks``.
 
     The pixels are unpacked from the words of each image, so no pixel rows are shuffled: first one
     row per word, then one per bit of it.
     """
-    planes = [f"plane{k}" for k in range(8)]
     per_row = bits.words_per_row()
-    words = _masks(checked_images(grid, planes=True), planes).select(
-        "image_id", "icon_set", "width", "height", F.posexplode(F.arrays_zip("outside", *planes)).alias("i", "word")
-    )
+    words = images.select("image_id", "icon_set", "width", "height", F.posexplode(F.arrays_zip(*marks, *PLANES)).alias("i", "word"))
     in_word = f"least({bits.WORD_BITS}, width - (i % {per_row}) * {bits.WORD_BITS})"
     cells = words.select(
         "image_id", "icon_set", "width", "height", "i", "word.*", F.explode(F.expr(f"sequence(0, {in_word} - 1)")).alias("bit")
@@ -234,7 +250,7 @@ def delivered_pixels(grid: DataFrame) -> DataFrame:
         F.expr(f"CAST((i % {per_row}) * {bits.WORD_BITS} + bit AS INT)").alias("x"),
         F.expr(f"CAST(i DIV {per_row} AS INT)").alias("y"),
         F.expr(f"CAST({alpha} AS SMALLINT)").alias("alpha"),
-        F.expr("(shiftright(outside, bit) & 1L) = 1L").alias("outside"),
+        *[F.expr(f"shiftright({mark}, bit) & 1L").alias(mark) for mark in marks],
     )
 
 

@@ -11,7 +11,8 @@ first exchange, positions and images are merged from partial results, so an
 image (or a group of repeated deliveries) holding a large share of all rows
 never lands whole in one task. The checks need the exact distinct rows, so the
 distinct rows are shuffled once more by position; the per-image results are a
-few numbers per image.
+few numbers per image. Jobs over large grids therefore run these checks only on the
+images whose packed words don't already show that all is well (:func:`rows_of`).
 """
 
 from __future__ import annotations
@@ -104,6 +105,17 @@ def grid_report(grid: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     )
 
 
+def rows_of(grid: DataFrame, images: DataFrame) -> DataFrame:
+    """The delivered rows of ``images`` (image_id)."""
+    return grid.join(images, "image_id", "left_semi")
+
+
+def plain_checks() -> list[Column]:
+    """The checks of :func:`grid_report` for an image that came with each pixel of its grid once."""
+    known = {"rows": F.col("width").cast("long") * F.col("height"), "sizes": F.lit(1).cast("long"), "valid": F.lit(True)}
+    return [known.get(c, F.lit(0).cast("long")).alias(c) for c in REPORT_COLUMNS[1:]]
+
+
 def split_grid(grid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Return ``(usable, quarantined, report)``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from glyphmill.operators import counts, encode, gaps, mask, paint, regions, resize, sheets, validate
 from glyphmill.operators.groups import identical_cursor_groups as group_identical
+from glyphmill.plans import builds
 from glyphmill.sources import tables
 from glyphmill.sources.assets import check_assets
 from glyphmill.sources.assets import write_assets as write_asset_files
@@ -47,16 +48,21 @@ def quarantine_alpha_grid(spark: SparkSession, folder: str, out_dir: str | None
     """Store every distinct grid row with its image's checks, split by ``valid``, and return the report.
 
     ``out_dir/rows/valid=true`` is the usable grid and ``valid=false`` the quarantined
-    rows. The grid is shuffled once: the report is written first and read back, then
-    one job joins it to the distinct rows and writes both parts.
+    rows. The grid is packed into one row per image. Images that came with each pixel once are checked and
+    written from that row; only the delivered rows of the others are shuffled.
     """
     out_dir = out_dir or fresh_path(spark, "grid-split")
     grid = _grid(spark, folder)
-    rows = validate.distinct_grid_rows(grid)
-    validate.grid_report(grid, rows).write.mode("overwrite").parquet(f"{out_dir}/report")
-    report = spark.read.parquet(f"{out_dir}/report")
-    rows.join(report, "image_id").write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/rows")
-    return report
+    images = builds.persist(mask.delivered_images(grid, planes=True).where("image_id IS NOT NULL"), "delivered-images")
+    plain = images.where("plain")
+    others = builds.persist(images.where("NOT plain").select("image_id"), "other-images")
+    rows = validate.distinct_grid_rows(validate.rows_of(grid, others))
+    checked = builds.persist(validate.grid_report(validate.rows_of(grid, others), rows), "other-reports")
+    plain.select("image_id", *validate.plain_checks()).unionByName(checked).write.mode("overwrite").parquet(f"{out_dir}/report")
+    rows.join(checked, "image_id").write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/rows")
+    pixels = mask.unpacked_pixels(plain).withColumn("copies", F.lit(1).cast("long"))
+    pixels.select("*", *validate.plain_checks()).drop("valid").write.mode("append").parquet(f"{out_dir}/rows/valid=true")
+    return spark.read.parquet(f"{out_dir}/report")
 
 
 def outside_mask(spark: SparkSession, folder: str) -> DataFrame:
