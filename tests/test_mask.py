@@ -1,9 +1,11 @@
 """Outside fill, classification and counts on hand-worked rasters."""
 
 import re
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.operators import counts, mask, paint, validate
@@ -202,3 +204,27 @@ def test_holes_of_a_wide_drawing_keep_their_places(spark):
     )
     holes = mask.enclosed_pixels(mask.delivered_masks(grid))
     assert sorted((r.x, r.y) for r in holes.collect()) == [(x, 2) for x in range(61, 70)]
+
+
+def test_only_images_with_odd_rows_are_checked_row_by_row(spark, scratch, monkeypatch):
+    ring = hand_grid(spark).filter("image_id = 'ring'")
+    corner = "x = 0 AND y = 0"
+    parts = {
+        "plain": ring,
+        "no-set": ring.withColumn("icon_set", F.lit(None).cast("string")),
+        "repeated": ring.unionByName(ring.filter(corner)),
+        "two-sets": ring.withColumn("icon_set", F.expr(f"if({corner}, 'other', icon_set)")),
+        "conflict": ring.unionByName(ring.filter(corner).withColumn("alpha", F.lit(7).cast("smallint"))),
+        "missing": ring.filter(f"NOT ({corner})"),
+    }
+    grid = reduce(DataFrame.unionByName, [rows.withColumn("image_id", F.lit(name)) for name, rows in parts.items()])
+    grid.write.parquet(f"{scratch}/alpha_grid.parquet")
+    looked_at = []
+    every = validate.distinct_grid_rows
+    want = every(grid).join(validate.grid_report(grid), "image_id")
+    monkeypatch.setattr(validate, "distinct_grid_rows", lambda rows: looked_at.append(rows) or every(rows))
+    report = grid_jobs.quarantine_alpha_grid(spark, scratch, f"{scratch}/split")
+    assert {r.image_id for r in looked_at[0].select("image_id").distinct().collect()} == set(parts) - {"plain", "no-set"}
+    got = spark.read.parquet(f"{scratch}/split/rows").select(want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert {r.image_id for r in report.where("valid").collect()} == {"plain", "no-set", "repeated", "two-sets"}
