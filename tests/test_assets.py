@@ -2,11 +2,13 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from glyphmill.plans import builds
+from glyphmill.sources import assets
 from glyphmill.sources.assets import asset_folder, asset_path, local_folder, write_assets
 
 SCHEMA = "image_id string, file_name string, content binary"
@@ -131,3 +133,13 @@ def test_tasks_list_the_folder_that_is_checked(spark, scratch):
     report = check_assets(spark, scratch, write_assets(assets, scratch))
     assert not any(scratch in name for name in report.inputFiles())
     assert [(r["actual_length"], r["problem"]) for r in report.collect()] == [(12, "header")] * 3
+
+
+def test_a_task_lists_its_files_in_parts(scratch, monkeypatch):
+    monkeypatch.setattr(assets, "LISTED_ROWS", 2)
+    rows = pd.DataFrame({"image_id": ["a", "a", "b", "c", "c"], "file_name": [*"12345"], "content": [b"x" * i for i in range(5)]})
+    parts = list(assets._writer(f"{scratch}/out", f"{scratch}/staging")(iter([rows[:3], rows[3:]])))
+    assert [len(part) for part in parts] == [2, 2, 1]
+    written = pd.concat(parts)
+    assert [open(f"{scratch}/out/{path}", "rb").read() for path in written["path"]] == list(rows["content"])
+    assert list(written["length"]) == [0, 1, 2, 3, 4]
