@@ -2,8 +2,8 @@
 
 All byte layouts are built with SQL string and binary functions from the
 per-image word arrays (``outside`` and ``strong``), one row per image and style.
-Only the PNG preview's deflate step runs in Python (``zlib`` in an Arrow batch
-UDF); everything else stays inside Spark's own expressions.
+Only PNG previews are painted and deflated in Python (an Arrow batch job); everything else
+stays inside Spark's own expressions, which work on whole rows of pixels as strings of bits.
 
 Layouts (all multi-byte header fields little-endian):
 
@@ -18,10 +18,11 @@ Layouts (all multi-byte header fields little-endian):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions import png
@@ -71,9 +72,14 @@ def cursor_masks(masks: DataFrame) -> DataFrame:
     return masks.filter((F.col("width") == CURSOR_SIZE) & (F.col("height") == CURSOR_SIZE))
 
 
+def _bits32(word: str) -> str:
+    """The low 32 bits of ``word`` as a string of 0 and 1, pixel 0 first."""
+    return f"reverse(lpad(bin({word} & {(1 << 32) - 1}L), 32, '0'))"
+
+
 def _reversed32(word: str) -> str:
     """The low 32 bits of ``word`` mirrored, so that pixel x lands on bit 31 - x."""
-    return f"aggregate(sequence(0, 31), 0L, (acc, b) -> acc | shiftleft(shiftright({word}, b) & 1L, 31 - b))"
+    return f"CAST(conv({_bits32(word)}, 2, 10) AS BIGINT)"
 
 
 def pack_mask_rows(masks: DataFrame, variants: DataFrame) -> DataFrame:
@@ -95,12 +101,8 @@ def _mask_hex() -> str:
 def encode_bitmaps(masks: DataFrame, variants: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """One 3240-byte bitmap (colour plane and mask) per cursor image and style, with the columns ``more`` of ``masks``."""
     styled = with_variants(cursor_masks(masks).select("image_id", "width", "height", "outside", "strong", *more), variants)
-    white = _white_word("y")
-    row_hex = (
-        "concat_ws('', transform(sequence(0, 31), x -> "
-        f"if((shiftright({white}, x) & 1L) = 1L, 'FFFFFF', '000000')))"
-    )
-    colours = f"concat_ws('', transform(sequence(31, 0, -1), y -> {row_hex}))"
+    white = f"concat_ws('', transform(sequence(31, 0, -1), y -> {_bits32(_white_word('y'))}))"
+    colours = f"replace(replace({white}, '1', 'FFFFFF'), '0', '000000')"
     dib = F.unhex(F.concat(F.lit(BITMAP_HEADER_HEX), F.expr(colours), F.expr(_mask_hex())))
     return styled.select("image_id", "variant", "width", "height", dib.alias("dib"), *more)
 
@@ -123,46 +125,30 @@ def encode_containers(
     )
 
 
-def _bit(words: str, x: str, y: str) -> str:
-    wpr = f"CAST((width + {WORD_BITS - 1}) DIV {WORD_BITS} AS INT)"
-    return f"(shiftright(get({words}, {y} * {wpr} + {x} DIV {WORD_BITS}), {x} % {WORD_BITS}) & 1L) = 1L"
-
-
-def preview_scanlines() -> Column:
-    """Raw PNG scanlines (filter byte 0, then R G B A per pixel) of a painted image."""
-    pixel = (
-        f"if({_bit('outside', 'x', 'y')}, '00000000', "
-        f"if(silhouette OR NOT {_bit('strong', 'x', 'y')}, 'FFFFFFFF', '000000FF'))"
-    )
-    row = f"concat('00', concat_ws('', transform(sequence(0, width - 1), x -> {pixel})))"
-    return F.unhex(F.expr(f"concat_ws('', transform(sequence(0, height - 1), y -> {row}))"))
+PREVIEW_SCHEMA = "image_id string, variant string, file_name string, content binary"
+# R G B A of transparent, white and black pixels.
+PREVIEW_COLOURS = np.array([[0, 0, 0, 0], [255, 255, 255, 255], [0, 0, 0, 255]], np.uint8)
 
 
-PREVIEW_SCHEMA = "image_id string, variant string, file_name string, content binary"
+def _pixels(words: pa.ListScalar, width: int, height: int) -> np.ndarray:
+    """The bits of a word array as height x width."""
+    return (words.values.to_numpy()[:, None] >> np.arange(WORD_BITS) & 1).reshape(height, -1)[:, :width]
 
 
-def _png_batches(batches):
-    for batch in batches:
-        content = [
-            png.encode_rgba_scanlines(int(w), int(h), raw)
-            for w, h, raw in zip(batch["width"], batch["height"], batch["raw"])
-        ]
-        yield pd.DataFrame(
-            {
-                "image_id": batch["image_id"],
-                "variant": batch["variant"],
-                "file_name": batch["variant"] + "-preview.png",
-                "content": content,
-            }
-        )
+def _png_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        content = []
+        for width, height, silhouette, outside, strong in zip(*(rows.column(c) for c in ("width", "height", "silhouette", "outside", "strong"))):
+            size = width.as_py(), height.as_py()
+            kinds = 1 - _pixels(outside, *size)
+            if not silhouette.as_py():
+                kinds *= 1 + _pixels(strong, *size)
+            content.append(png.encode_rgba(*size, PREVIEW_COLOURS[kinds].tobytes()))
+        columns = [rows.column(c) for c in ("image_id", "variant", "file_name")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.binary())], ["image_id", "variant", "file_name", "content"])
 
 
 def render_previews(masks: DataFrame, variants: DataFrame) -> DataFrame:
-    """An RGBA PNG per image and style: transparent, white or black pixels.
-
-    The scanlines are built by Spark; an Arrow batch job only deflates them and
-    adds the chunk checksums.
-    """
+    """An RGBA PNG per image and style: transparent, white or black pixels."""
     styled = with_variants(masks.select("image_id", "width", "height", "outside", "strong"), variants)
-    raw = styled.select("image_id", "variant", "width", "height", preview_scanlines().alias("raw"))
-    return raw.mapInPandas(_png_batches, PREVIEW_SCHEMA)
+    return styled.withColumn("file_name", F.concat("variant", F.lit("-preview.png"))).mapInArrow(_png_batches, PREVIEW_SCHEMA)

@@ -76,3 +76,10 @@ def test_previews_decode_to_classes(assets):
     assert tuple(img[15, 15]) == (255, 255, 255, 255)
     _, _, solid = png.decode(previews[("ring", "white-solid")])
     assert tuple(np.frombuffer(solid, dtype=np.uint8).reshape(32, 32, 4)[8, 8]) == (255, 255, 255, 255)
+
+
+def test_bitmaps_are_painted_by_rows_of_pixels(spark):
+    masks = mask.image_masks(hand_grid(spark))
+    plan = encode.encode_bitmaps(masks, spark.sql(VARIANTS_SQL))._jdf.queryExecution().analyzed().toString()
+    painting = plan.splitlines()[0]
+    assert painting.count("transform(") == 2 and "aggregate(" not in painting
