@@ -27,12 +27,14 @@ def feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     good, bad = builds.decodable_images(builds.listing_images(spark, folder))
     feed, grid = tables.rgba_images(spark, folder), tables.alpha_grid(spark, folder)
     status = builds.persist(rgba.feed_status(feed), "rgba-status").where("status != 'ok'")
-    report = validate.grid_report(grid).where("NOT valid")
+    delivered = builds.persist(mask.delivered_images(grid, planes=True), "delivered-images")
+    spoiled = builds.persist(delivered.where("NOT valid").select("image_id"), "spoiled-images")
+    report = validate.grid_report(validate.rows_of(grid, spoiled))
     reason = F.coalesce(*[F.when(F.col(check) > 0, F.lit(check)) for check in GRID_CHECKS], F.lit("sizes"))
     usable = {
         "file": resize.cursor_images(good),
         "rgba": resize.cursor_images(rgba.ok_images(feed)),
-        "grid": resize.delivered_cursor_images(mask.checked_images(grid, planes=True)),
+        "grid": resize.delivered_cursor_images(delivered.where("valid")),
     }
     aside = {
         "file": bad.select("image_id", "reason"),
