@@ -27,7 +27,7 @@ from glyphmill.llm.words import mixed, window_hashes, word_hashes
 
 BACKOFF = np.log(0.4)
 #: Bytes of text in a block, on average.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def packed(values: np.ndarray) -> bytes:
