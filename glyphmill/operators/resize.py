@@ -46,6 +46,21 @@ def resized(alpha: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(lanczos_weights(height) @ across + 0.5), 0, 255).astype(np.uint8)
 
 
+def alpha_of(width: int, height: int, rgba) -> np.ndarray:
+    """The alpha channel of RGBA bytes as height x width."""
+    return np.frombuffer(rgba, np.uint8)[3::4].reshape(height, width)
+
+
+def cursor_columns(found: list[np.ndarray | None]) -> list[pa.Array]:
+    """The columns ``alpha``, ``free`` and ``strong`` of images at the cursor size."""
+    place, words = np.left_shift(np.int64(1), np.arange(SIZE, dtype=np.int64)), pa.list_(pa.int64())
+    return [
+        pa.array([None if a is None else a.tobytes() for a in found], pa.binary()),
+        pa.array([None if a is None else (a == 0) @ place for a in found], words),
+        pa.array([None if a is None else (a >= OUTLINE_ALPHA) @ place for a in found], words),
+    ]
+
+
 def cursor_images(decoded: DataFrame) -> DataFrame:
     """One row per decoded image: its alpha bytes at the cursor size, and their bit words.
 
@@ -55,7 +70,7 @@ def cursor_images(decoded: DataFrame) -> DataFrame:
 
     def alpha(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         for width, height, data in zip(*(rows.column(c) for c in ("width", "height", "rgba"))):
-            yield np.frombuffer(data.as_buffer(), np.uint8)[3::4].reshape(height.as_py(), width.as_py())
+            yield alpha_of(width.as_py(), height.as_py(), data.as_buffer())
 
     return _at_cursor_size(decoded.select("image_id", "width", "height", "rgba"), alpha)
 
@@ -74,18 +89,9 @@ def delivered_cursor_images(checked: DataFrame) -> DataFrame:
 
 
 def _at_cursor_size(images: DataFrame, alpha: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> DataFrame:
-    place = np.left_shift(np.int64(1), np.arange(SIZE, dtype=np.int64))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            found = [resized(pixels) for pixels in alpha(rows)]
-            words = pa.list_(pa.int64())
-            columns = [
-                rows.column("image_id"),
-                pa.array([a.tobytes() for a in found], pa.binary()),
-                pa.array([(a == 0) @ place for a in found], words),
-                pa.array([(a >= OUTLINE_ALPHA) @ place for a in found], words),
-            ]
+            columns = [rows.column("image_id"), *cursor_columns([resized(pixels) for pixels in alpha(rows)])]
             yield pa.RecordBatch.from_arrays(columns, ["image_id", "alpha", "free", "strong"])
 
     images = images.mapInArrow(run, "image_id string, alpha binary, free array<bigint>, strong array<bigint>")

@@ -6,10 +6,10 @@ differs), fill the outside, class each pixel per paint style, and encode a .cur,
 an .ico and a preview PNG. The opaque report line per image and style comes from
 the same mask table.
 
-Decoding is the one Python step per file; its output is written once to the
-shared checkpoint folder, which cuts the lineage (a lost executor does not send
-the job back to decoding) and lets the assets and the quarantine read the same
-decoded rows.
+Each file is decoded and resampled in one Python step; its output is written once to
+the shared checkpoint folder, which cuts the lineage (a lost executor does not send
+the job back to decoding) and lets the assets, the report and the quarantine read the
+same rows.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def persist(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_files(assets: DataFrame, out_dir: str | None) -> DataFrame:
@@ -47,7 +47,12 @@ def with_files(assets: DataFrame, out_dir: str | None) -> DataFrame:
 
 def cursor_grid(decoded: DataFrame) -> DataFrame:
     """A 32 x 32 alpha grid (``image_id, width, height, x, y, alpha``) per decoded image."""
-    cells = resize.cursor_images(decoded).select(
+    return image_pixels(resize.cursor_images(decoded))
+
+
+def image_pixels(images: DataFrame) -> DataFrame:
+    """One row per pixel of images at the cursor size."""
+    cells = images.select(
         "image_id", "width", "height", "alpha", F.explode(F.expr("sequence(0, width * height - 1)")).alias("p")
     )
     x, y = F.expr("CAST(p % width AS INT)").alias("x"), F.expr("CAST(p DIV width AS INT)").alias("y")
@@ -72,16 +77,16 @@ def listing_images(spark: SparkSession, folder: str, glob: str = "*.png") -> Dat
 
 
 def decodable_images(images: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(decoded, quarantine)`` with the decoded rows persisted once."""
-    decoded = persist(files.decoded_files(images), "decoded")
-    good = decoded.filter(F.col("reason").isNull()).select("image_id", "width", "height", "rgba")
+    """``(good, quarantine)``: the images at the cursor size, persisted once, and the undecodable files."""
+    decoded = persist(files.cursor_files(images), "decoded")
+    good = decoded.filter(F.col("reason").isNull()).drop("reason")
     bad = decoded.filter(F.col("reason").isNotNull()).select("image_id", "reason")
     return good, bad
 
 
-def build_from_decoded(decoded: DataFrame, variants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(assets, masks)`` for decoded RGBA images."""
-    masks = cursor_masks(decoded)
+def build_from_decoded(images: DataFrame, variants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(assets, masks)`` for decoded images at the cursor size."""
+    masks = mask.word_masks(images)
     return cursor_assets(masks, variants), masks
 
 
@@ -92,7 +97,7 @@ def build_cursor_assets(spark: SparkSession, folder: str, out_dir: str | None =
     given) and the report lines as text next to them.
     """
     out_dir = local_folder(out_dir or fresh_path(spark, "cursor-assets"))
-    decoded = persist(files.decode_images(listing_images(spark, folder)), "decoded")
+    decoded = persist(resize.cursor_images(files.decode_images(listing_images(spark, folder))), "decoded")
     variants = tables.style_variants(spark, folder)
     assets, masks = build_from_decoded(decoded, variants)
     assets = with_files(assets, out_dir)
@@ -138,7 +143,7 @@ def _quarantined_build(spark, folder, images, quarantine_dir=None) -> DataFrame:
 def export_cursor_containers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The .cur and .ico of every decodable file and style, as rows and as files below ``out_dir``."""
     good, _ = decodable_images(listing_images(spark, folder))
-    masks = cursor_masks(good)
+    masks = mask.word_masks(good)
     containers = encode.encode_containers(encode.encode_bitmaps(masks, tables.style_variants(spark, folder)))
     return with_files(containers, out_dir)
 
@@ -146,14 +151,14 @@ def export_cursor_containers(spark: SparkSession, folder: str, out_dir: str | No
 def export_preview_pngs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The preview PNG of every decodable file and style, as rows and as files below ``out_dir``."""
     good, _ = decodable_images(listing_images(spark, folder))
-    masks = cursor_masks(good)
+    masks = mask.word_masks(good)
     return with_files(encode.render_previews(masks, tables.style_variants(spark, folder)), out_dir)
 
 
 def opaque_report(spark: SparkSession, folder: str) -> DataFrame:
     """The tool's report line per decodable file and style."""
     good, _ = decodable_images(listing_images(spark, folder))
-    masks = cursor_masks(good)
+    masks = mask.word_masks(good)
     return counts.opaque_counts(masks, tables.style_variants(spark, folder))
 
 
@@ -161,7 +166,7 @@ def ingest_alpha_grid(spark: SparkSession, folder: str, quarantine_dir: str | No
     """Decode and resize every selected file into a dense 32 x 32 alpha table, stored in the checkpoint area."""
     good, bad = decodable_images(listing_images(spark, folder))
     bad.write.mode("overwrite").parquet(quarantine_dir or fresh_path(spark, "ingest-quarantine"))
-    return persist(cursor_grid(good), "ingested-alpha-grid")
+    return persist(image_pixels(good), "ingested-alpha-grid")
 
 
 def scan_images(spark: SparkSession, folder: str, glob: str = "*.png") -> DataFrame:
@@ -218,7 +223,7 @@ def build_cursor_assets_from_rgba(spark: SparkSession, folder: str, out_dir: str
     """
     feed = tables.rgba_images(spark, folder)
     rgba.set_aside(feed).write.parquet(fresh_path(spark, "rgba-set-aside"))
-    assets, _ = build_from_decoded(rgba.ok_images(feed), tables.style_variants(spark, folder))
+    assets, _ = build_from_decoded(resize.cursor_images(rgba.ok_images(feed)), tables.style_variants(spark, folder))
     return with_files(assets, out_dir)
 
 

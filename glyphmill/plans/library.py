@@ -32,7 +32,7 @@ def feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     report = validate.grid_report(validate.rows_of(grid, spoiled))
     reason = F.coalesce(*[F.when(F.col(check) > 0, F.lit(check)) for check in GRID_CHECKS], F.lit("sizes"))
     usable = {
-        "file": resize.cursor_images(good),
+        "file": good,
         "rgba": resize.cursor_images(rgba.ok_images(feed)),
         "grid": resize.delivered_cursor_images(delivered.where("valid")),
     }

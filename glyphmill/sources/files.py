@@ -14,14 +14,15 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glyphmill.functions import png
+from glyphmill.operators import resize
 from glyphmill.sources.folders import folder_files
 
-DECODED_BYTES = 1 << 25
 PNG_SIGNATURE_HEX = "89504E470D0A1A0A"
 IHDR_PREFIX_HEX = "0000000D49484452"
 
@@ -122,39 +123,32 @@ def duplicate_source_files(listing: DataFrame) -> DataFrame:
     return keyed.join(groups, ["length", "digest"]).select("path", "group_path", F.col("copies").cast("long"))
 
 
-def _decode_one(content) -> dict:
-    try:
-        width, height, rgba = png.decode(content)
-    except png.PngError as exc:
-        return {"width": None, "height": None, "rgba": None, "reason": exc.reason}
-    return {"width": width, "height": height, "rgba": rgba, "reason": None}
-
-
 @F.pandas_udf(T.StringType())
 def png_failure_reason(content: pd.Series) -> pd.Series:
-    return pd.Series([png.failure_reason(c) for c in content], dtype="object")
+    return pd.Series([getattr(found, "reason", None) for found in png.decoded(content)], dtype="object")
 
 
-def decoded_files(images: DataFrame) -> DataFrame:
-    """``image_id, width, height, rgba, reason`` for every selected file.
+def cursor_files(images: DataFrame) -> DataFrame:
+    """Every selected file decoded and at the cursor size: the columns of :func:`resize.cursor_images`, and ``reason``.
 
-    Undecodable files get NULL pixels and a ``reason``. Pixels take far more room than files, so
-    they leave the task in parts of about ``DECODED_BYTES``.
+    Undecodable files get a ``reason`` and nothing else. Pixels take far more room than files, so each
+    image is brought to the cursor size as soon as it is decoded, and its pixels never leave the task.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["image_id", "width", "height", "rgba", "reason"]
-        for batch in batches:
-            rows, size = [], 0
-            for image_id, content in zip(batch["image_id"], batch["content"]):
-                rows.append({"image_id": image_id, **_decode_one(content)})
-                size += len(rows[-1]["rgba"] or b"")
-                if size >= DECODED_BYTES:
-                    yield pd.DataFrame(rows, columns=columns).astype({"width": "Int32", "height": "Int32"})
-                    rows, size = [], 0
-            yield pd.DataFrame(rows, columns=columns).astype({"width": "Int32", "height": "Int32"})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            alpha, reasons = [], []
+            for found in png.decoded(content.as_py() for content in rows.column("content")):
+                failed = isinstance(found, png.PngError)
+                reasons.append(found.reason if failed else None)
+                alpha.append(None if failed else resize.resized(resize.alpha_of(*found)))
+            columns = [rows.column("image_id"), pa.array(reasons, pa.string()), *resize.cursor_columns(alpha)]
+            yield pa.RecordBatch.from_arrays(columns, ["image_id", "reason", "alpha", "free", "strong"])
 
-    return images.select("image_id", "content").mapInPandas(run, "image_id string, width int, height int, rgba binary, reason string")
+    schema = "image_id string, reason string, alpha binary, free array<bigint>, strong array<bigint>"
+    size = F.lit(resize.SIZE)
+    found = images.select("image_id", "content").mapInArrow(run, schema)
+    return found.select("image_id", size.alias("width"), size.alias("height"), "alpha", "free", "strong", "reason")
 
 
 def decode_images(images: DataFrame) -> DataFrame:
@@ -165,11 +159,10 @@ def decode_images(images: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for image_id, content in zip(batch["image_id"], batch["content"]):
-                row = _decode_one(content)
-                if row["reason"] is not None:
-                    raise png.PngError(row["reason"], f"cannot decode {image_id}")
-                yield pd.DataFrame([(image_id, row["width"], row["height"], row["rgba"])], columns=["image_id", "width", "height", "rgba"])
+            for image_id, found in zip(batch["image_id"], png.decoded(batch["content"])):
+                if isinstance(found, png.PngError):
+                    raise png.PngError(found.reason, f"cannot decode {image_id}")
+                yield pd.DataFrame([(image_id, *found)], columns=["image_id", "width", "height", "rgba"])
 
     return images.select("image_id", "content").mapInPandas(run, "image_id string, width int, height int, rgba binary")
 

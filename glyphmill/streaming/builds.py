@@ -73,7 +73,7 @@ def start_cursor_builds(
         bad.write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
         assets, _ = builds.build_from_decoded(good, variants)
         assets.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
-        stored = batch.sparkSession.read.parquet(_batch_path(table_dir, batch_id))
+        stored = batch.sparkSession.read.schema(assets.schema).parquet(_batch_path(table_dir, batch_id))
         write_assets(stored, out_dir)
 
     writer = listing.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
@@ -95,7 +95,7 @@ def start_opaque_report(
         images = files.select_images(batch, "*.png", LANDING_ROOT)
         good, bad = builds.decodable_images(images)
         bad.write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
-        masks = builds.cursor_masks(good)
+        masks = mask.word_masks(good)
         report = counts.opaque_counts(masks, variants)
         report.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
 
