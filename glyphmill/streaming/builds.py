@@ -52,6 +52,11 @@ def landed_grid(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
     return spark.readStream.schema(GRID_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 
+def spread(images: DataFrame) -> DataFrame:
+    """The files of a batch dealt to all cores: they land in few and small tables, and decoding them is the work."""
+    return images.repartition(images.sparkSession.sparkContext.defaultParallelism)
+
+
 def _batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir}/batch={batch_id}"
 
@@ -68,7 +73,7 @@ def start_cursor_builds(
     """Build and write assets for every landed PNG; quarantine undecodable files."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        images = files.select_images(batch, "*.png", LANDING_ROOT)
+        images = spread(files.select_images(batch, "*.png", LANDING_ROOT))
         good, bad = builds.decodable_images(images)
         bad.write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
         assets, _ = builds.build_from_decoded(good, variants)

@@ -77,3 +77,9 @@ def test_grid_stream_on_odd_table_matches_batch(spark, data_dir, scratch):
     cols = ["image_id", "variant", "opaque", "summary"]
     expected = sorted(map(tuple, want.select(*cols).collect()))
     assert expected and sorted(map(tuple, got.select(*cols).collect())) == expected
+
+
+def test_a_landed_file_is_decoded_on_all_cores(spark):
+    images = spark.range(1000).selectExpr("CAST(id AS STRING) AS image_id", "CAST('' AS BINARY) AS content").coalesce(1)
+    parts = streams.spread(images).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == spark.sparkContext.defaultParallelism and max(r["count"] for r in parts) < 1000
