@@ -5,8 +5,8 @@ The border fill gets into a drawing through any gap of one pixel. A wider brush
 narrower than ``b``. What it can't reach and is large enough to hold the brush is the inside of
 the drawing. The smallest brush that finds an inside closes the gap; it is ``b - 1`` wide.
 
-An image is one row of 32 words, one per pixel row. A task works on all images of a batch at once, with
-shifts of whole rows.
+An image is one row of 32 words, one per pixel row. A task works on many images at once, with shifts of
+whole rows.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from glyphmill.operators.encode import CURSOR_SIZE as SIZE
 
 ROW = np.uint64((1 << SIZE) - 1)
 ONE = np.uint64(1)
+#: Images that are worked on at once; a wide brush takes some 30 kB for each.
+IMAGES = 500
 
 
 def grown(state: np.ndarray, free: np.ndarray) -> np.ndarray:
@@ -65,6 +67,10 @@ def enclosed_by(free: np.ndarray, b: int) -> np.ndarray:
 
 def closed_gaps(free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per image the width of the gap that has to be closed, or 0 if none helps, and the pixels then enclosed."""
+    if len(free) > IMAGES:
+        parts = [closed_gaps(free[first : first + IMAGES]) for first in range(0, len(free), IMAGES)]
+        gaps, pixels = zip(*parts)
+        return np.concatenate(gaps), np.concatenate(pixels)
     gap, enclosed = np.zeros(len(free), np.int32), np.zeros_like(free)
     for b in range(2, SIZE):
         still = np.flatnonzero(gap == 0)

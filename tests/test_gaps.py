@@ -1,6 +1,7 @@
 """Closing leaky outlines, against a search that moves the brush pixel by pixel."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -100,3 +101,16 @@ def test_leaky_drawings_are_closed_or_listed(spark, data_dir, scratch):
         see_through = sum(int(b).bit_count() for b in bytes(r.content)[-128:])
         if r.image_id in masks:
             assert see_through == 1024 - opaque[r.image_id] - r.filled
+
+
+def test_memory_does_not_grow_with_the_batch():
+    # Made-up drawings for the test: two strokes on every other of 10,000 grids.
+    free = np.full((10_000, SIZE), (1 << SIZE) - 1, np.uint64)
+    free[::2, [10, 20]] ^= np.uint64(0xFFF00)
+    tracemalloc.start()
+    gap, enclosed = gaps.closed_gaps(free)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
+    few = gaps.closed_gaps(free[:2])
+    assert np.array_equal(gap, np.tile(few[0], 5000)) and np.array_equal(enclosed, np.tile(few[1], (5000, 1)))
