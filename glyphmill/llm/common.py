@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from glyphmill.session import scratch_path
 
+#: So many keys are sent to all tasks at most; a few dozen bytes each.
+MOST_SENT = 2_000_000
 #: Texts are worked on in groups of about this many bytes, which bounds the arrays in use.
 CHUNK_BYTES = 1 << 18
 
@@ -44,6 +46,14 @@ def with_key(documents: DataFrame) -> DataFrame:
     return documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), *text_key())
 
 
+def sent(keys: DataFrame) -> DataFrame:
+    """``keys`` (a stored table of ids and hashes) for a join with texts, which then stay where they are.
+
+    Keys beyond ``MOST_SENT`` are joined as usual: both sides are shuffled.
+    """
+    return F.broadcast(keys) if keys.count() <= MOST_SENT else keys
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """At most ``most`` texts with their ``label``: those of the labels with the smallest hash of the id.
 

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.llm.common import stored, table, text_key, with_key
+from glyphmill.llm.common import sent, stored, table, text_key, with_key
 
 MASKS = ("1101100101", "1011010011", "1110010101")
 SPAN = max(map(len, MASKS))
@@ -90,10 +90,13 @@ def leaks(documents: DataFrame, benchmark: DataFrame, least: int = 12, most_seed
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark passage."""
-    found = leaks(documents, benchmark).select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
+    """``documents`` without those that hold a benchmark passage.
+
+    The leaks are stored first, so that their number is known and the texts needn't be shuffled to drop them.
+    """
+    found = stored(leaks(documents, benchmark).select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct(), "leaks")
     same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.col("text_hash") == F.col("leak_hash"))
-    return with_key(documents).join(found, same, "left_anti").select("row.*")
+    return with_key(documents).join(sent(found), same, "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

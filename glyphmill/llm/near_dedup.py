@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glyphmill.llm.common import batch, chunks, stored, table, text_key, with_key
+from glyphmill.llm.common import batch, chunks, sent, stored, table, text_key, with_key
 from glyphmill.llm.components import components
 from glyphmill.llm.postings import POSTINGS, holders, postings
 from glyphmill.llm.words import mixed, run_hashes, window_hashes, word_hashes
@@ -141,7 +141,9 @@ def candidate_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("class"), rows.column("registers"), pa.array(found, pa.binary())], ["class", "registers", "shingles"])
 
     texts = documents.where("doc_id is not null").select(*text_key(), F.col("text").cast("binary").alias("text"))
-    found = texts.join(classes, ["doc_id", "text_hash"]).select("class", "registers", "text")
+    # Few texts are looked for, so the others are left out before any is shuffled.
+    wanted = texts.join(sent(classes.select("doc_id", "text_hash")), ["doc_id", "text_hash"], "left_semi")
+    found = wanted.join(classes, ["doc_id", "text_hash"]).select("class", "registers", "text")
     return found.mapInArrow(run, "class binary, registers binary, shingles binary").dropDuplicates(["class"])
 
 
@@ -260,7 +262,8 @@ def groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     members = classes.select("class", F.explode(bands).alias("bucket"))
     shared = stored(members.groupBy("bucket").agg(F.count("*").alias("times")).where("times > 1").select("bucket"), "buckets")
     members = stored(members.join(shared, "bucket"), "members")
-    sets = stored(candidate_sets(documents, classes.join(members.select("class").distinct(), "class")), "sets")
+    wanted = stored(classes.join(members.select("class").distinct(), "class"), "wanted")
+    sets = stored(candidate_sets(documents, wanted), "sets")
     for _ in range(2):  # what has no link can't be another's partner either
         able = stored(linkable(members, sets, percent), "linkable")
         members, sets = stored(members.join(able.select("class"), "class"), "members"), sets.join(able.select("class"), "class")
@@ -281,11 +284,11 @@ def without_copies(documents: DataFrame) -> DataFrame:
     found = stored(groups(documents).where("n_shingles > 0"), "groups")
     with_id = F.col("doc_id").isNotNull()
     texts = found.groupBy("text_hash").agg(F.count("*").alias("times"), F.min("doc_id").alias("least"), (F.max(F.col("kept") & with_id) | ~F.max(with_id)).alias("stays"))
-    changed = texts.where("times > 1 OR NOT stays").select(F.col("text_hash").alias("own_hash"), "least", "stays")
+    changed = stored(texts.where("times > 1 OR NOT stays").select(F.col("text_hash").alias("own_hash"), "least", "stays"), "changed-texts")
     rows = with_key(documents)
-    single = rows.join(changed, F.col("text_hash") == F.col("own_hash"), "left_anti").select("row.*")
+    single = rows.join(sent(changed), F.col("text_hash") == F.col("own_hash"), "left_anti").select("row.*")
     first = (F.col("text_hash") == F.col("own_hash")) & F.col("doc_id").eqNullSafe(F.col("least"))
-    return single.unionByName(rows.join(changed.where("stays"), first).dropDuplicates(["text_hash"]).select("row.*"))
+    return single.unionByName(rows.join(sent(changed.where("stays")), first).dropDuplicates(["text_hash"]).select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,3 +52,15 @@ def test_a_hit_in_a_long_text_takes_only_the_words_beneath_the_item(spark):
     found = decontaminate.leaks(documents, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string"), least=12)
     assert {(r.doc_id, r.overlap) for r in found.collect()} == {(1, 30), (2, 18), (3, 18)}
     assert "slice(words" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_texts_are_not_shuffled_to_drop_leaks(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    documents = spark.createDataFrame([(1, passage), (2, "another text"), (None, passage), (3, None)], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = decontaminate.without_leaks(documents, spark.createDataFrame([(5, passage)], "item_id long, text string"))
+        assert {r.doc_id for r in kept.collect()} == {2, 3}
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -88,3 +88,15 @@ def test_blocks_find_every_link_outside_the_main_component(spark, monkeypatch):
     both = [(i, j, len(np.intersect1d(kept[i], kept[j]))) for i in range(48) for j in range(i) if label[i] != label[j]]
     truth = {frozenset((names[i], names[j])) for i, j, n in both if 100 * n >= 75 * (len(kept[i]) + len(kept[j]) - n)}
     assert 0 < len(truth) < len(both) and set(got) == truth and len(got) == len(truth)
+
+
+def test_only_texts_with_copies_are_shuffled(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    documents = spark.createDataFrame([(1, text), (2, text), (3, text + " more"), (4, "another text"), (5, None)], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_dedup.without_copies(documents)
+        assert {r.doc_id for r in kept.collect()} == {1, 4, 5}
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
